@@ -45,12 +45,17 @@ def load_report(spark: SparkSession, results: list[UpsertResult]) -> DataFrame:
     )
 
 
+def stored_annotation_flags(annotations: DataFrame) -> DataFrame:
+    """Stored annotations with the `valid` and `ghost` flags the scores read."""
+    return annotations.select(
+        "sample_token", "category_name", F.col("valid_flag").alias("valid"), annotation_ghost().alias("ghost")
+    )
+
+
 def stored_dimensions(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Unrounded D1-D5 from the stored tables (already one row per token, already flattened)."""
     sensor_data = store.read("sensor_data").where(F.col("is_key_frame"))
-    annotations = store.read("annotations").select(
-        "sample_token", "category_name", F.col("valid_flag").alias("valid"), annotation_ghost().alias("ghost")
-    )
+    annotations = stored_annotation_flags(store.read("annotations"))
     return scores.unrounded_dimensions(
         sensor_data, store.read("samples"), store.read("scenes"), annotations, config
     )
