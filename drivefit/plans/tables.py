@@ -35,6 +35,7 @@ class Fleet:
         config: ReadinessConfig = DEFAULT_CONFIG,
         paths: dict[str, str] | None = None,
         strict: bool = False,
+        frames: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -42,9 +43,15 @@ class Fleet:
         self.config = config
         self.paths = paths or {}
         self.strict = strict
-        self._raw: dict[str, DataFrame] = {}
+        # Raw tables supplied as DataFrames (with position columns) instead of paths.
+        self._raw: dict[str, DataFrame] = dict(frames or {})
         self._current: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
+        """A fleet over raw tables already loaded as DataFrames carrying `_src_file` and `_src_row`."""
+        return cls(spark, "", config=config, frames=frames)
+
     def path(self, table: str) -> str:
         return self.paths.get(table) or table_path(self.root, table, self.fmt if self.fmt == "parquet" else "json")
 
