@@ -450,3 +450,22 @@ BY_QUERY: dict[str, str] = {
     "load_all": LOAD_ALL,
     "readiness_run": READINESS_RUN,
 }
+
+# The chain walk as a recursive query: one row per visited sample, stopping before a revisit.
+SAMPLE_CHAIN_WALK = "WITH RECURSIVE " + ",\n".join([CUR_SCENE, CUR_SAMPLE]) + """,
+walk(scene_token, node, step, path) AS (
+  SELECT s.token, m.token, 0, [m.token]
+  FROM cur_scene s JOIN cur_sample m ON m.token = s.first_sample_token
+  UNION ALL
+  SELECT w.scene_token, n.token, w.step + 1, list_append(w.path, n.token)
+  FROM walk w JOIN cur_sample c ON c.token = w.node JOIN cur_sample n ON n.token = c.next
+  WHERE c.next <> '' AND NOT list_contains(w.path, n.token)),
+summary AS (
+  SELECT w.scene_token, count(*) AS chain_length, arg_max(w.node, w.step) AS last_node,
+         count_if(m.scene_token IS DISTINCT FROM w.scene_token) AS foreign_samples
+  FROM walk w JOIN cur_sample m ON m.token = w.node GROUP BY w.scene_token)
+SELECT s.token AS scene_token, coalesce(x.chain_length, 0) AS chain_length,
+       coalesce(x.last_node = s.last_sample_token, false) AS reaches_last,
+       coalesce(x.foreign_samples, 0) AS foreign_samples, s.nbr_samples AS declared_samples
+FROM cur_scene s LEFT JOIN summary x ON x.scene_token = s.token"""
+BY_QUERY["sample_chain_walk"] = SAMPLE_CHAIN_WALK

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
-from drivefit.operators import audits, checks, flatten, reports, scores
+from drivefit.operators import audits, chains, checks, flatten, reports, scores
 from drivefit.operators import fleet as fleet_ops
 from drivefit.plans import jobs, scoring
 from drivefit.plans.tables import Fleet
@@ -389,3 +389,10 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = _new_store(spark, "dashboard")
     jobs.load_all(f, store)
     return jobs.refresh_report(store, f"{store.root}/report", f.config)
+
+
+def sample_chain_walk(spark: SparkSession, root: str) -> DataFrame:
+    """Per scene: follow the sample chain from the first sample and check it reaches the declared last one."""
+    work_folder(spark)
+    f = _fleet(spark, root)
+    return chains.sample_chain_walk(f.scenes, f.samples)
