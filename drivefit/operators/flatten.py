@@ -93,7 +93,11 @@ def attach_channels(
 
 
 def flatten_sensor_data(
-    sample_data: DataFrame, calibrated_sensor: DataFrame, sensor: DataFrame, max_rows: int = 2_000_000
+    sample_data: DataFrame,
+    calibrated_sensor: DataFrame,
+    sensor: DataFrame,
+    max_rows: int = 2_000_000,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Stored sensor records: key frames only, with channel and modality of their sensor.
 
@@ -101,7 +105,7 @@ def flatten_sensor_data(
     are dropped before the lookup, so their references are never checked.
     """
     keyframes = keyframe_filter(sample_data)
-    joined = attach_channels(keyframes, calibrated_sensor, sensor, max_rows)
+    joined = attach_channels(keyframes, calibrated_sensor, sensor, max_rows, sizes)
     checked = joined.withColumn(
         "_check", fail_unmatched(F.col("_channel_known"), "key frame names an unknown calibration or sensor")
     )
@@ -139,13 +143,17 @@ def attach_categories(
 
 
 def flatten_annotations(
-    sample_annotation: DataFrame, object_instance: DataFrame, category: DataFrame, max_rows: int = 2_000_000
+    sample_annotation: DataFrame,
+    object_instance: DataFrame,
+    category: DataFrame,
+    max_rows: int = 2_000_000,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Stored annotations: each labelled object with its category name and validity flag.
 
     An annotation whose instance or category is unknown fails the job.
     """
-    joined = attach_categories(sample_annotation, object_instance, category, max_rows)
+    joined = attach_categories(sample_annotation, object_instance, category, max_rows, sizes)
     checked = with_valid_flag(joined).withColumn(
         "_check", fail_unmatched(F.col("_category_known"), "annotation names an unknown instance or category")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, DIMENSIONS, ReadinessConfig
 from drivefit.functions.scalar import readiness_band, round1
+from drivefit.session import work_folder
 
 
 
@@ -27,6 +28,7 @@ def with_positions(df: DataFrame, order: Sequence[Column] | None = None, name: s
     The order must be total (break ties with a unique column).
     """
     order = rank_order() if order is None else list(order)
+    work_folder(df.sparkSession)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.select(
         "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")

@@ -15,26 +15,28 @@ from drivefit.sources.store import TableStore, UpsertResult
 def flattened_batches(fleet: Fleet) -> dict[str, DataFrame]:
     """The four flattened batches of a raw export, in file order (position columns kept)."""
     max_rows = fleet.config.max_broadcast_rows
+    sizes = fleet.dimension_rows
     return {
         "scenes": flatten.flatten_scenes(fleet.raw("scene")),
         "samples": flatten.flatten_samples(fleet.raw("scene_sample")),
         "sensor_data": flatten.flatten_sensor_data(
-            fleet.raw("sample_data"), fleet.raw("calibrated_sensor"), fleet.raw("sensor"), max_rows
+            fleet.raw("sample_data"), fleet.raw("calibrated_sensor"), fleet.raw("sensor"), max_rows, sizes
         ),
         "annotations": flatten.flatten_annotations(
-            fleet.raw("sample_annotation"), fleet.raw("object_instance"), fleet.raw("category"), max_rows
+            fleet.raw("sample_annotation"), fleet.raw("object_instance"), fleet.raw("category"), max_rows, sizes
         ),
     }
 
 
-def load_all(fleet: Fleet, store: TableStore) -> list[UpsertResult]:
+def load_all(fleet: Fleet, store: TableStore, count: bool = True) -> list[UpsertResult]:
     """Create the stored tables if absent and upsert all four flattened batches.
 
     Each table is committed on its own; loading twice equals loading once, and
-    a run stopped part-way and started again ends with the same tables.
+    a run stopped part-way and started again ends with the same tables.  With
+    `count`, batch and stored row counts are measured for the report.
     """
     store.create_tables()
-    return [store.upsert(table, batch) for table, batch in flattened_batches(fleet).items()]
+    return [store.upsert(table, batch, count=count) for table, batch in flattened_batches(fleet).items()]
 
 
 def load_report(spark: SparkSession, results: list[UpsertResult]) -> DataFrame:
@@ -68,7 +70,7 @@ def score_store(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG) ->
 
 def readiness_run(fleet: Fleet, store: TableStore) -> DataFrame:
     """Whole batch job: read raw tables, flatten, store idempotently, score everything stored."""
-    load_all(fleet, store)
+    load_all(fleet, store, count=False)
     return score_store(store, fleet.config)
 
 

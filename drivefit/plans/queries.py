@@ -7,6 +7,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from drivefit.sources.raw import drop_position
 from drivefit.sources.store import TableStore, fresh_store
 
 
+LOG = logging.getLogger("drivefit")
+
+
 def _fleet(spark: SparkSession, root: str, config: ReadinessConfig = DEFAULT_CONFIG) -> Fleet:
     return Fleet(spark, root, config=config)
 
@@ -325,7 +330,8 @@ def flatten_sensor_data(spark: SparkSession, root: str) -> DataFrame:
     """Stored sensor records: key frames with channel and modality; unknown calibrations fail."""
     f = _fleet(spark, root)
     return drop_position(flatten.flatten_sensor_data(
-        f.raw("sample_data"), f.raw("calibrated_sensor"), f.raw("sensor"), f.config.max_broadcast_rows
+        f.raw("sample_data"), f.raw("calibrated_sensor"), f.raw("sensor"), f.config.max_broadcast_rows,
+        f.dimension_rows,
     ))
 
 
@@ -333,7 +339,8 @@ def flatten_annotations(spark: SparkSession, root: str) -> DataFrame:
     """Stored annotations: category name and validity flag; unknown instances fail."""
     f = _fleet(spark, root)
     return drop_position(flatten.flatten_annotations(
-        f.raw("sample_annotation"), f.raw("object_instance"), f.raw("category"), f.config.max_broadcast_rows
+        f.raw("sample_annotation"), f.raw("object_instance"), f.raw("category"), f.config.max_broadcast_rows,
+        f.dimension_rows,
     ))
 
 
@@ -347,7 +354,9 @@ def _upsert_query(spark: SparkSession, root: str, table: str) -> DataFrame:
     f = Fleet(spark, root, strict=True)
     store = _new_store(spark, f"upsert-{table}")
     store.create_tables()
-    store.upsert(table, jobs.flattened_batches(f)[table])
+    result = store.upsert(table, jobs.flattened_batches(f)[table])
+    LOG.info("upserted %s: %d batch rows, %d stored rows (version %d)",
+             table, result.batch_rows, result.stored_rows, result.version)
     return store.read(table)
 
 
@@ -387,7 +396,7 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Load the stored tables, score once, and write the report table behind every view."""
     f = Fleet(spark, root, strict=True)
     store = _new_store(spark, "dashboard")
-    jobs.load_all(f, store)
+    jobs.load_all(f, store, count=False)
     return jobs.refresh_report(store, f"{store.root}/report", f.config)
 
 

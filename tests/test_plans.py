@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, no Cartesian product, filters and columns reach the scan."""
 
+import contextlib
+import io
 import os
 
 from drivefit.plans import queries
@@ -7,7 +9,10 @@ from drivefit.plans.tables import Fleet
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="simple")
+    return out.getvalue()
 
 
 def test_scoring_plan_has_no_python_and_no_cartesian(spark, data_dir):

@@ -49,7 +49,8 @@ def test_null_token_fails_and_stores_nothing(spark, store):
 def test_create_tables_keeps_existing_rows(spark, store):
     store.create_tables()
     store.upsert("scenes", with_sequence(_scenes(spark, [("a", "1")])))
-    assert store.create_tables()["scenes"] == 1
+    assert store.create_tables() == []
+    assert store.row_counts()["scenes"] == 1
 
 
 def test_load_twice_equals_load_once_and_scores_match(spark, store):
