@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.functions.scalar import count_true, us_to_ms
 from drivefit.operators.checks import roll_up_to_scene, sample_spreads
+from drivefit.session import work_folder
 
 
 def channel_offset_profile(key_frames: DataFrame, samples: DataFrame) -> DataFrame:
@@ -190,41 +191,64 @@ def sync_delta_quantiles(key_frames: DataFrame, config: ReadinessConfig = DEFAUL
     )
 
 
-def exact_median_by_key(values: DataFrame, key: str, value: str, band: float = 0.01, accuracy: int = 100_000) -> DataFrame:
-    """Exact median of `value` per `key` without sorting a whole group in one task.
+def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Exact k-th smallest integer `value` per `key`, for the ranks in `targets` (key, k).
 
-    An approximate quantile sketch (rank error at most n / accuracy) gives
-    per key a value band around the middle ranks that is certain to contain
-    them; only the rows inside the band are ranked.  Rows below the band are
-    just counted.  If a band ever failed to hold the middle ranks the job
-    fails rather than return a wrong median.  For an even count the median is
-    the mean of the two middle values.  Columns: key, median.
+    Selection by histogram narrowing: each round counts, per key and target,
+    the values of the current range in up to `buckets` equal-width buckets (a
+    small, map-side-combined aggregation), keeps only the bucket holding the
+    k-th value and shifts k by the values below it.  After
+    ceil(log_buckets(range)) rounds the range is one value wide.  No group is
+    ever sorted in one task and the per-round state (one row per key and
+    target) is tiny.  Columns: key, k, kth.
     """
-    lo_q, hi_q = max(0.0, 0.5 - band), min(1.0, 0.5 + band)
-    stats = values.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [lo_q, hi_q], accuracy).alias("_b"),
-    ).select(key, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    # One row per key; keys are few (channels here), the broadcast stays small.
-    tagged = values.join(F.broadcast(stats), key, "inner")
-    below = tagged.groupBy(key).agg(count_true(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    ranked = inside.join(F.broadcast(below), key, "inner").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(key).orderBy(value)) + F.col("_below")
-    )
-    k1 = F.floor((F.col("_n") + 1) / 2)
-    k2 = F.floor(F.col("_n") / 2) + 1
-    picked = ranked.groupBy(key).agg(
-        F.first("_n").alias("_n"),
-        F.avg(F.when((F.col("_rank") == k1) | (F.col("_rank") == k2), F.col(value))).alias("median"),
-        F.sum(F.when((F.col("_rank") == k1) | (F.col("_rank") == k2), F.lit(1))).alias("_hits"),
-    )
-    expected_hits = F.when(F.col("_n") % 2 == 1, F.lit(1)).otherwise(F.lit(2))
-    checked = picked.withColumn(
-        "_ok", F.when(F.coalesce(F.col("_hits"), F.lit(0)) != expected_hits,
-                      F.raise_error(F.lit("median band missed the middle ranks")))
-    )
-    return checked.where(F.col("_ok").isNull()).select(key, "median")
+    spark = values.sparkSession
+    ranges = values.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    state = targets.join(ranges, key, "inner").select(key, "k", F.col("k").alias("_k"), "_lo", "_hi")
+    schema = f"{key} STRING, k BIGINT, _k BIGINT, _lo BIGINT, _hi BIGINT"
+    # The state has one row per key and target rank; it is rebuilt from its collected rows each
+    # round so the loop does not grow the plan.
+    rows = state.collect()
+    while any(r["_lo"] < r["_hi"] for r in rows):
+        current = spark.createDataFrame([tuple(r) for r in rows], schema)
+        width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / F.lit(buckets))).cast("long")
+        current = current.withColumn("_w", width)
+        inside = values.join(F.broadcast(current), key, "inner").where(
+            (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
+        )
+        counts = inside.withColumn("_b", F.expr(f"({value} - _lo) div _w")).groupBy(
+            key, "k", "_k", "_lo", "_hi", "_w", "_b"
+        ).agg(F.count(F.lit(1)).alias("_n"))
+        order = Window.partitionBy(key, "k").orderBy("_b")
+        cum = counts.withColumn("_through", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        chosen = cum.where((F.col("_through") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_through")))
+        rows = chosen.select(
+            key, "k",
+            (F.col("_k") - (F.col("_through") - F.col("_n"))).alias("_k"),
+            (F.col("_lo") + F.col("_b") * F.col("_w")).alias("_lo"),
+            F.least(F.col("_hi"), F.col("_lo") + (F.col("_b") + 1) * F.col("_w") - 1).alias("_hi"),
+        ).collect()
+    done = spark.createDataFrame([tuple(r) for r in rows], schema)
+    return done.select(key, "k", F.col("_lo").alias("kth"))
+
+
+def median_by_key(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of an integer `value` per `key`; for an even count, the mean of the two middle values.
+
+    Columns: key, lower, upper (the middle values; equal for an odd count).
+    """
+    n = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    targets = n.select(key, F.floor((F.col("_n") + 1) / 2).cast("long").alias("k")).unionByName(
+        n.select(key, (F.floor(F.col("_n") / 2) + 1).cast("long").alias("k"))
+    ).distinct()
+    kth = kth_smallest_by_key(values, key, value, targets)
+    ranks = n.select(key, F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
+                     (F.floor(F.col("_n") / 2) + 1).cast("long").alias("_k2"))
+    joined = ranks.join(kth, key, "inner")
+    return joined.groupBy(key).agg(
+        F.max(F.when(F.col("k") == F.col("_k1"), F.col("kth"))).alias("lower"),
+        F.max(F.when(F.col("k") == F.col("_k2"), F.col("kth"))).alias("upper"),
+    )
 
 
 def median_offset_sync(key_frames: DataFrame) -> DataFrame:
@@ -236,9 +260,18 @@ def median_offset_sync(key_frames: DataFrame) -> DataFrame:
         F.min("timestamp").alias("_lidar_ts")
     )
     cameras = key_frames.where(F.col("modality") == "camera").join(lidar, "sample_token", "inner").select(
-        "token", "sample_token", "channel", us_to_ms(F.col("timestamp") - F.col("_lidar_ts")).alias("offset_ms")
+        "token", "sample_token", "channel", (F.col("timestamp") - F.col("_lidar_ts")).alias("_offset_us")
+    )
+    # The selection scans the offsets once per round: store them once in the checkpoint folder.
+    work_folder(key_frames.sparkSession)
+    cameras = cameras.checkpoint(eager=True)
+    middle = median_by_key(cameras.where(F.col("channel").isNotNull()), "channel", "_offset_us")
+    # One row per channel: bounded by the sensor table.
+    medians = middle.select(
+        "channel", ((us_to_ms(F.col("lower")) + us_to_ms(F.col("upper"))) / F.lit(2.0)).alias("_median_ms")
     )
-    medians = exact_median_by_key(cameras.where(F.col("channel").isNotNull()), "channel", "offset_ms")
+    offset_ms = us_to_ms(F.col("_offset_us"))
     return cameras.join(F.broadcast(medians), "channel", "left").select(
-        "token", "sample_token", "channel", "offset_ms", (F.col("offset_ms") - F.col("median")).alias("corrected_ms")
+        "token", "sample_token", "channel", offset_ms.alias("offset_ms"),
+        (offset_ms - F.col("_median_ms")).alias("corrected_ms"),
     )
