@@ -160,3 +160,14 @@ def test_sweeps_do_not_change_scores(spark):
     extra = {"sample_data": [(f"sw{i}", "A0", "cs-RADAR_1", T0 + 900 * MS, False, "e", "f", "x", 0, 0) for i in range(5)]}
     more = sorted(scoring.scored(Fleet.from_frames(spark, hand_tables(spark, extra))).collect())
     assert base == more
+
+
+def test_empty_tables_give_no_scores(spark):
+    tables = {t: df.limit(0) for t, df in hand_tables(spark).items()}
+    fleet = Fleet.from_frames(spark, tables)
+    scored = scoring.scored(fleet)
+    assert scored.count() == 0
+    assert reports.dataset_overview(scored).first().scene_count == 0
+    bands = reports.band_distribution(scored).collect()
+    assert [r.readiness_band for r in bands] == ["Excellent", "Good", "Marginal", "Needs Repair", "Reject"]
+    assert all(r.scene_count == 0 and r.share is None for r in bands)
