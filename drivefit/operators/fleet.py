@@ -191,16 +191,17 @@ def sync_delta_quantiles(key_frames: DataFrame, config: ReadinessConfig = DEFAUL
     )
 
 
-def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFrame, buckets: int = 4096) -> DataFrame:
+def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFrame, buckets: int = 1 << 20) -> DataFrame:
     """Exact k-th smallest integer `value` per `key`, for the ranks in `targets` (key, k).
 
     Selection by histogram narrowing: each round counts, per key and target,
     the values of the current range in up to `buckets` equal-width buckets (a
-    small, map-side-combined aggregation), keeps only the bucket holding the
-    k-th value and shifts k by the values below it.  After
+    map-side-combined aggregation with at most `buckets` rows per key and
+    target, whatever the data size), keeps only the bucket holding the k-th
+    value and shifts k by the values below it.  After
     ceil(log_buckets(range)) rounds the range is one value wide.  No group is
-    ever sorted in one task and the per-round state (one row per key and
-    target) is tiny.  Columns: key, k, kth.
+    sorted in one task beyond that fixed bucket count, and the per-round state
+    (one row per key and target) is tiny.  Columns: key, k, kth.
     """
     spark = values.sparkSession
     ranges = values.groupBy(key).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))

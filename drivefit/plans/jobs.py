@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ def load_all(fleet: Fleet, store: TableStore, count: bool = True) -> list[Upsert
     `count`, batch and stored row counts are measured for the report.
     """
     store.create_tables()
-    return [store.upsert(table, batch, count=count) for table, batch in flattened_batches(fleet).items()]
+    batches = flattened_batches(fleet)
+    # The four tables are independent: their jobs run side by side and each commits on its own.
+    with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+        futures = [pool.submit(store.upsert, table, batch, count=count) for table, batch in batches.items()]
+        return [f.result() for f in futures]
 
 
 def load_report(spark: SparkSession, results: list[UpsertResult]) -> DataFrame:

@@ -27,7 +27,7 @@ LOG = logging.getLogger("drivefit")
 
 
 def _fleet(spark: SparkSession, root: str, config: ReadinessConfig = DEFAULT_CONFIG) -> Fleet:
-    return Fleet(spark, root, config=config)
+    return Fleet.shared(spark, root, config=config)
 
 
 # ---- checks -------------------------------------------------------------------------------
@@ -152,14 +152,12 @@ def readiness_band(spark: SparkSession, root: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Name, description, score and band of every scored scene, best first."""
-    f = _fleet(spark, root)
-    return reports.leaderboard(reports.report_table(scoring.labelled(f), f.config))
+    return reports.leaderboard(scoring.report(_fleet(spark, root)))
 
 
 def annotation_quality(spark: SparkSession, root: str) -> DataFrame:
     """Annotation validity and diversity per scored scene, in leaderboard order."""
-    f = _fleet(spark, root)
-    return reports.annotation_quality(reports.report_table(scoring.labelled(f), f.config))
+    return reports.annotation_quality(scoring.report(_fleet(spark, root)))
 
 
 def scene_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:

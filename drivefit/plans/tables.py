@@ -17,6 +17,9 @@ from drivefit.sources.raw import POSITION_COLUMNS, read_raw, table_path
 # Tables whose tokens are unique by construction (fixed or clean dimension tables).
 UNIQUE_TABLES = ("calibrated_sensor", "sensor", "object_instance", "category")
 
+# Fleets shared per (session, folder, config); see Fleet.shared.
+_SHARED: dict[tuple[int, str, str, ReadinessConfig], "Fleet"] = {}
+
 
 class Fleet:
     """Lazily built DataFrames over one folder of raw tables.
@@ -46,6 +49,32 @@ class Fleet:
         # Raw tables supplied as DataFrames (with position columns) instead of paths.
         self._raw: dict[str, DataFrame] = dict(frames or {})
         self._current: dict[str, DataFrame] = {}
+        # Derived plans (dimensions, scores) built once per Fleet.
+        self.plans: dict[str, DataFrame] = {}
+
+    @classmethod
+    def shared(
+        cls, spark: SparkSession, root: str, fmt: str = "parquet", config: ReadinessConfig = DEFAULT_CONFIG
+    ) -> "Fleet":
+        """The session's Fleet for an export folder, built once and reused by every query.
+
+        Reusing it saves re-analysing the same plans and re-measuring the
+        dimension tables; each query still runs its whole plan.  An export
+        folder is treated as an immutable snapshot: if its files change,
+        call `Fleet.forget(root)` or build a new Fleet.
+        """
+        key = (id(spark), root, fmt, config)
+        fleet = _SHARED.get(key)
+        if fleet is None or fleet.spark is not spark:
+            fleet = cls(spark, root, fmt=fmt, config=config)
+            _SHARED[key] = fleet
+        return fleet
+
+    @staticmethod
+    def forget(root: str | None = None) -> None:
+        """Drop shared Fleets (of one folder, or all)."""
+        for key in [k for k in _SHARED if root is None or k[1] == root]:
+            del _SHARED[key]
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
