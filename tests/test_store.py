@@ -82,3 +82,34 @@ def test_unknown_instance_fails(spark):
     bad = flatten.flatten_annotations(tables["sample_annotation"], tables["object_instance"], tables["category"])
     with pytest.raises(Exception, match="unknown instance"):
         bad.collect()
+
+
+def test_upsert_writes_only_the_batch_and_compaction_keeps_rows(spark):
+    root = tempfile.mkdtemp(prefix="store-test-")
+    store = TableStore(spark, root, max_segments=3)
+    store.create_tables()
+    expected = {}
+    batches = [
+        [("a", "1"), ("b", "1")],
+        [("b", "2"), ("c", "1"), ("c", "2")],
+        [("a", "3")],
+        [("d", "1"), ("b", "4")],
+        [("d", "2")],
+    ]
+    for number, rows in enumerate(batches):
+        store.upsert("scenes", with_sequence(_scenes(spark, rows).coalesce(1)), "test", number, count=False)
+        for token, name in rows:
+            expected[token] = name
+        assert {r.token: r.name for r in store.read("scenes").collect()} == expected
+        (_, base_path), segments = store.layout("scenes")
+        if segments:
+            # A segment holds the batch's own tokens, one row each, nothing else.
+            newest = spark.read.parquet(segments[-1][1])
+            assert sorted(r.token for r in newest.collect()) == sorted({t for t, _ in rows})
+        assert len(segments) < 3
+    # The third batch reached the segment limit and folded everything into a base.
+    assert store.layout("scenes")[0][1] is not None
+    reopened = TableStore(spark, root)
+    assert {r.token: r.name for r in reopened.read("scenes").collect()} == expected
+    assert reopened.layout("scenes") == store.layout("scenes")
+    assert reopened.last_batch("scenes", "test") == len(batches) - 1
