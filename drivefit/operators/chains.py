@@ -14,9 +14,15 @@ the sample reached after `dist(first) - dist(sample)` links?), answered by
 binary lifting over the stored doubling levels: one query per scene sample,
 never one per pair of samples.
 
-A chain that runs into a loop ends when it would revisit a sample.  Such
-chains never reach an end; they are rare and are walked link by link, with
-the visited samples kept per scene, only for the scenes concerned.
+A chain that runs into a loop ends when it would revisit a sample: it visits
+its tail (the samples before the loop) and then the whole loop once.  The
+samples still moving after more links than there are samples are exactly
+the looping ones, and the samples they reach are exactly the loop members.
+Each loop is named by its smallest token (a minimum carried along the
+doubling levels), its length is a count per name, each tail length comes
+from binary lifting, and the last sample visited is the loop predecessor of
+the sample where the tail enters the loop.  So loops also take O(log L)
+rounds, however long they are.
 """
 
 from __future__ import annotations
@@ -44,8 +50,11 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame, max_rounds: int = 6
     succ = _checkpoint(_successors(samples))
     node_count = succ.count()
     # Level 0: one link (or none at the end of a chain).
+    # `mn` is the smallest token among the links taken, which names a loop once the walk has
+    # gone round it.
     level = _checkpoint(succ.select(
-        "v", F.coalesce("succ", "v").alias("e"), F.when(F.col("succ").isNotNull(), 1).otherwise(0).alias("s")
+        "v", F.coalesce("succ", "v").alias("e"), F.when(F.col("succ").isNotNull(), 1).otherwise(0).alias("s"),
+        F.col("v").alias("mn"),
     ))
     levels = [level]
     width = 1
@@ -53,17 +62,18 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame, max_rounds: int = 6
         running = level.where(F.col("s") == width).count()
         if running == 0 or width > node_count or len(levels) > max_rounds:
             break
-        b = level.select(F.col("v").alias("e"), F.col("e").alias("e2"), F.col("s").alias("s2"))
+        b = level.select(F.col("v").alias("e"), F.col("e").alias("e2"), F.col("s").alias("s2"), F.col("mn").alias("mn2"))
         level = _checkpoint(level.join(b, "e", "left").select(
             "v",
             F.when(F.col("s") == width, F.col("e2")).otherwise(F.col("e")).alias("e"),
             F.when(F.col("s") == width, F.col("s") + F.col("s2")).otherwise(F.col("s")).alias("s"),
+            F.when(F.col("s") == width, F.least("mn", "mn2")).otherwise(F.col("mn")).alias("mn"),
         ))
         levels.append(level)
         width *= 2
     # Samples still moving after more rounds than there are samples sit on or lead into a loop.
     final = level.select("v", F.col("e").alias("term"), F.col("s").alias("dist"),
-                         (F.col("s") == width).alias("looping"))
+                         (F.col("s") == width).alias("looping"), "mn")
 
     heads = scenes.select(
         F.col("token").alias("scene_token"), F.col("first_sample_token").alias("v"),
@@ -97,33 +107,84 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame, max_rounds: int = 6
         .otherwise(0).cast("bigint").alias("foreign_samples"),
         "declared_samples",
     )
-    return plain_out.unionByName(_walk_loops(looping, succ, samples))
-
-
-def _walk_loops(looping: DataFrame, succ: DataFrame, samples: DataFrame) -> DataFrame:
-    """Link-by-link walk for the chains that run into a loop, stopping before a revisit."""
-    scene_of = samples.select(F.col("token").alias("node"), F.col("scene_token").alias("_node_scene"))
-    visited = _checkpoint(looping.select("scene_token", F.col("v").alias("node"), F.lit(0).alias("step")))
-    front = looping.select("scene_token", F.col("v").alias("cur"), F.lit(0).alias("step"))
-    while front.count() > 0:
-        nxt = front.join(succ.select(F.col("v").alias("cur"), "succ"), "cur", "inner").where(
-            F.col("succ").isNotNull()
-        ).select("scene_token", F.col("succ").alias("node"), (F.col("step") + 1).alias("step"))
-        fresh = _checkpoint(nxt.join(visited.select("scene_token", "node"), ["scene_token", "node"], "left_anti"))
-        visited = _checkpoint(visited.unionByName(fresh))
-        front = fresh.select("scene_token", F.col("node").alias("cur"), "step")
-    last = visited.groupBy("scene_token").agg(
-        F.count(F.lit(1)).alias("chain_length"), F.max_by("node", "step").alias("_last")
-    )
-    foreign = visited.join(scene_of, "node", "inner").groupBy("scene_token").agg(
-        F.count(F.when(F.col("_node_scene") != F.col("scene_token"), F.lit(1))).alias("foreign_samples")
+    if final.where(F.col("looping")).limit(1).count() == 0:
+        return plain_out
+    return plain_out.unionByName(_walk_loops(looping, levels, final, samples))
+
+
+def _lift(state: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Move every `cur` forward by `rem` links (0 <= rem < 2^len(levels)) by binary lifting."""
+    for k in range(len(levels) - 1, -1, -1):
+        step = 1 << k
+        jump = levels[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"))
+        moving = state.where(F.col("rem") >= step).join(jump, "cur", "inner").drop("cur").withColumnRenamed(
+            "_to", "cur").withColumn("rem", F.col("rem") - step)
+        state = _checkpoint(moving.unionByName(state.where(F.col("rem") < step)))
+    return state
+
+
+def _walk_loops(looping: DataFrame, levels: list[DataFrame], final: DataFrame, samples: DataFrame) -> DataFrame:
+    """Chains that run into a loop: the tail before the loop, then the loop once."""
+    nodes = _checkpoint(final.where(F.col("looping")).select("v", F.col("term").alias("far")))
+    # The samples reached after more links than there are samples are the loop members.
+    loop_members = _checkpoint(nodes.select(F.col("far").alias("v")).distinct())
+    member_flag = loop_members.select(F.col("v").alias("e"), F.lit(True).alias("e_loop"))
+    jumps = [
+        _checkpoint(level.join(nodes, "v", "left_semi").select("v", "e").join(member_flag, "e", "left").select(
+            "v", "e", F.coalesce(F.col("e_loop"), F.lit(False)).alias("e_loop")))
+        for level in levels
+    ]
+    # Loop name: the smallest token within 2^len(levels) links of a member, which covers the loop.
+    name = final.join(loop_members, "v", "left_semi").select("v", F.col("mn").alias("m"))
+    sizes = name.groupBy("m").agg(F.count(F.lit(1)).alias("loop_length"))
+    before = jumps[0].join(loop_members, "v", "left_semi").select(F.col("v").alias("_last"), F.col("e").alias("entry"))
+
+    def tails(starts: DataFrame) -> DataFrame:
+        """(u, tail, entry): links before the loop, and the loop sample the chain enters."""
+        flagged = starts.join(loop_members.select(F.col("v").alias("u"), F.lit(True).alias("_in")), "u", "left")
+        on_loop = flagged.where(F.col("_in").isNotNull()).select("u", F.lit(0).cast("bigint").alias("tail"),
+                                                                   F.col("u").alias("entry"))
+        state = flagged.where(F.col("_in").isNull()).select("u", F.col("u").alias("cur"), F.lit(0).cast("bigint").alias("d"))
+        for k in range(len(jumps) - 1, -1, -1):
+            jump = jumps[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"), F.col("e_loop").alias("_tl"))
+            state = _checkpoint(state.join(jump, "cur", "inner").select(
+                "u",
+                F.when(~F.col("_tl"), F.col("_to")).otherwise(F.col("cur")).alias("cur"),
+                F.when(~F.col("_tl"), F.col("d") + (1 << k)).otherwise(F.col("d")).alias("d"),
+            ))
+        first = jumps[0].select(F.col("v").alias("cur"), F.col("e").alias("entry"))
+        off_loop = state.join(first, "cur", "inner").select("u", (F.col("d") + 1).alias("tail"), "entry")
+        return off_loop.unionByName(on_loop)
+
+    heads = tails(looping.select(F.col("v").alias("u")).distinct()).withColumnRenamed("u", "v")
+    walked = _checkpoint(
+        looping.select("scene_token", "v", "last_sample_token", "declared_samples")
+        .join(heads, "v", "inner")
+        .join(name.select(F.col("v").alias("entry"), "m"), "entry", "inner")
+        .join(sizes, "m", "inner")
+        .join(before, "entry", "inner")
     )
-    return looping.select("scene_token", "last_sample_token", "declared_samples").join(last, "scene_token", "left").join(
-        foreign, "scene_token", "left"
-    ).select(
+    # Own samples on the loop: loop members per (loop name, scene).
+    own_loop = name.join(samples.select(F.col("token").alias("v"), "scene_token"), "v", "inner").groupBy(
+        "m", "scene_token").agg(F.count(F.lit(1)).alias("_own_loop"))
+    # Own samples on the tail: a looping, off-loop sample of the scene that the walk reaches
+    # after tail(first) - tail(sample) links.
+    members = samples.select(F.col("token").alias("u"), "scene_token").join(
+        nodes.select(F.col("v").alias("u")), "u", "left_semi").join(loop_members.withColumnRenamed("v", "u"), "u", "left_anti")
+    member_tails = tails(members.select("u")).join(name.select(F.col("v").alias("entry"), F.col("m").alias("u_m")), "entry")
+    candidates = walked.select("scene_token", F.col("v").alias("cur"), "tail", "m").join(members, "scene_token").join(
+        member_tails.select("u", F.col("tail").alias("u_tail"), "u_m"), "u"
+    ).where((F.col("u_m") == F.col("m")) & (F.col("u_tail") <= F.col("tail")))
+    reached = _lift(candidates.select("scene_token", "u", "cur", (F.col("tail") - F.col("u_tail")).alias("rem")), jumps)
+    own_tail = reached.where(F.col("cur") == F.col("u")).groupBy("scene_token").agg(F.count(F.lit(1)).alias("_own_tail"))
+    out = walked.join(own_loop, ["m", "scene_token"], "left").join(own_tail, "scene_token", "left")
+    length = F.col("tail") + F.col("loop_length")
+    found = out.select(
         "scene_token",
-        F.col("chain_length").cast("bigint").alias("chain_length"),
+        length.cast("bigint").alias("chain_length"),
         F.coalesce(F.col("_last") == F.col("last_sample_token"), F.lit(False)).alias("reaches_last"),
-        F.coalesce(F.col("foreign_samples"), F.lit(0)).cast("bigint").alias("foreign_samples"),
+        (length - F.coalesce(F.col("_own_loop"), F.lit(0)) - F.coalesce(F.col("_own_tail"), F.lit(0)))
+        .cast("bigint").alias("foreign_samples"),
         "declared_samples",
     )
+    return found

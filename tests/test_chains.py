@@ -38,3 +38,42 @@ def test_chain_walk_matches_recursive_sql(spark):
     con.register("scene", scenes.toPandas())
     con.register("scene_sample", samples.toPandas())
     assert diff_rows(list(got.values()), con.execute(SAMPLE_CHAIN_WALK).fetchall()) == []
+
+
+def _walk_by_hand(scenes, samples):
+    """The chain walk done one link at a time in plain Python, for comparison."""
+    by_token = {t: (scene, nxt) for t, scene, _, _, nxt in samples}
+    out = {}
+    for token, _, _, declared, _, first, last in scenes:
+        seen, order, cur = set(), [], first
+        while cur in by_token and cur not in seen:
+            seen.add(cur)
+            order.append(cur)
+            cur = by_token[cur][1]
+        foreign = sum(1 for t in order if by_token[t][0] != token)
+        out[token] = (token, len(order), bool(order) and order[-1] == last, foreign, declared)
+    return out
+
+
+def test_chain_walk_with_many_loops_matches_a_link_by_link_walk(spark):
+    import random
+
+    work_folder(spark)
+    rng = random.Random(7)
+    # Made-up graph: 300 samples over 40 scenes, successors drawn at random, so chains
+    # run into loops of many lengths (self-loops included), end, or leave their scene.
+    tokens = [f"t{i:03d}" for i in range(300)]
+    samples = []
+    for i, t in enumerate(tokens):
+        r = rng.random()
+        nxt = "" if r < 0.05 else ("gone" if r < 0.08 else (t if r < 0.1 else rng.choice(tokens)))
+        samples.append((t, f"s{i % 40:02d}", i, "", nxt))
+    scenes = [
+        (f"s{j:02d}", "n", "d", 5, "l", rng.choice(tokens + ["missing"]), rng.choice(tokens)) for j in range(40)
+    ]
+    scene_df = spark.createDataFrame(scenes, "token STRING, name STRING, description STRING, nbr_samples INT, "
+                                             "log_token STRING, first_sample_token STRING, last_sample_token STRING")
+    sample_df = spark.createDataFrame(samples, "token STRING, scene_token STRING, timestamp BIGINT, prev STRING, "
+                                               "next STRING")
+    got = {r.scene_token: tuple(r) for r in sample_chain_walk(scene_df, sample_df).collect()}
+    assert got == _walk_by_hand(scenes, samples)
