@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reached = scratch.store(reached)
     smallest = reached.groupBy("to").agg(F.min("node").alias("component"))
     return reached.join(smallest, "to").select("node", "component")
+
+
+def local_labels(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For links between places 0 to `nodes` - 1 in memory: the smallest place reachable from each."""
+    label = np.arange(nodes)
+    while True:
+        before = label.copy()
+        least = np.minimum(label[a], label[b])
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        label = label[label]
+        if np.array_equal(before, label):
+            return label

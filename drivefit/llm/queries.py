@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivefit.llm import language, lines, mixing, pieces, simhash
+from drivefit.llm import embeddings, language, lines, mixing, pieces, pii, quality, sharding, simhash
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +43,34 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its SentencePiece ids, their number, and whether they decode to the very same text."""
     coded = _documents(spark, root).select("doc_id", "text", pieces.encode("text").alias("ids"))
     return coded.select("doc_id", "ids", F.size("ids").alias("n_ids"), pieces.decode("ids").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def rule_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its measurements, the rules it fails as bits, and what the base and standard policies decide."""
+    rows = quality.ledger(_documents(spark, root))
+    base_failed = quality.BASE.rejects()
+    return rows.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & ~quality.STANDARD.rejects()).alias("kept"), "n_lines", "n_capitals", "failures")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its shard and place when eight shards hold equally many rows and equal texts stay together."""
+    dealt = sharding.balanced_shards(_documents(spark, root))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector: its links, the smallest id among its near-duplicates, and whether it is the one to keep."""
+    linked = embeddings.linked_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many e-mail and IP addresses, card and phone numbers it holds, and where all personal data is."""
+    found = pii.personal_data(_documents(spark, root))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("spans", lambda s: s["kind"] != "secret")
+    return found.select("doc_id", *[count(kind) for kind in pii.PATTERNS], F.sha2(pii.listed(fixed), 256).alias("base_sha256"),
+                        pii.listed(F.col("spans")).alias("spans"))

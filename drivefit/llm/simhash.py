@@ -12,8 +12,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivefit.llm.batches import small_text_batches
 from drivefit.llm.blocks import bucket_blocks
-from drivefit.llm.components import connected_components
+from drivefit.llm.components import connected_components, local_labels
 from drivefit.llm.scratch import Scratch
 
 SEED = 42
@@ -48,6 +49,7 @@ def fingerprint(text: str, shingle_words: int = 4) -> Column:
     of the hashes have it.  A text of fewer words is one shingle; a null text
     or one without words has fingerprint 0.
     """
+    small_text_batches()
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
@@ -82,15 +84,7 @@ def _link_blocks(max_distance: int):
                     (owner[step:] == owner[:-step]) & (np.bitwise_count((flat[step:] ^ flat[:-step]).view(np.uint64)) <= max_distance))
                 found.append(np.stack([near, near + step]))
             a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-            label = np.arange(len(flat))
-            while True:
-                least = np.minimum(label[a], label[b])
-                before = label.copy()
-                np.minimum.at(label, a, least)
-                np.minimum.at(label, b, least)
-                label = label[label]
-                if np.array_equal(before, label):
-                    break
+            label = local_labels(len(flat), a, b)
             moved = np.flatnonzero(label != np.arange(len(flat)))
             yield pa.RecordBatch.from_arrays([pa.array(flat[moved]), pa.array(flat[label[moved]])], names=["a", "b"])
 
