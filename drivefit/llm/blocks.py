@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivefit.llm.scratch import Scratch
+
 
 def bucket_blocks(rows: DataFrame, keys: list[str], spread: str, members: list[str], block_rows: int = 256) -> DataFrame:
     """Arrays in which every two rows of a bucket meet exactly once.
@@ -16,7 +18,8 @@ def bucket_blocks(rows: DataFrame, keys: list[str], spread: str, members: list[s
     `high` (the two parts; equal for pairs inside one part) and `block`, an
     array of structs of `part` and the `members` columns.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    sizes = Scratch(rows.sparkSession).store(counted)  # joined from storage, a hot bucket can be split over tasks
     parts = F.ceil(F.col("_rows") / block_rows)
     dealt = (
         rows.join(sizes, keys)

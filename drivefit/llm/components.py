@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = step.select(F.col("node").alias("to"), F.col("to").alias("next"))
         reached = reached.join(onward, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
     reached = scratch.store(reached)
-    smallest = reached.groupBy("to").agg(F.min("node").alias("component"))
+    smallest = scratch.store(reached.groupBy("to").agg(F.min("node").alias("component")))
     return reached.join(smallest, "to").select("node", "component")
 
 

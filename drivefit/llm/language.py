@@ -86,6 +86,8 @@ class LanguageModel:
         langs = sorted(counts["lang"].unique())
         table = np.zeros((BUCKETS + 16, len(langs)))
         table[counts["bucket"], np.searchsorted(langs, counts["lang"])] = counts["n"]
+        if not langs:
+            return cls([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.uint16))
         grams, scripts = table[:BUCKETS] + 0.5, table[BUCKETS:]
         weights = np.log(grams / grams.sum(axis=0))
         uses = scripts > 0.001 * scripts.sum(axis=0)

@@ -13,15 +13,20 @@ def propagate_labels(members: DataFrame, shards: int, capacity: int, rounds: int
     """Move linked rows towards the shard where most of their links are, while that shard has room.
 
     `members` holds `id`, `link` (rows with the same link are neighbours) and
-    `shard`.  In each round every link names the shard that holds most of it.
-    The rows elsewhere ask to move there.  A shard grants as many moves as its
-    free places allow, whole links first in a random order; the last link
-    that doesn't fit is cut by its rows.  Returns the same columns.
+    `shard`.  In each round every link names the shard that holds most of it,
+    and its rows elsewhere ask to move there.  A shard grants as many moves as
+    its free places allow, whole links first in a random order; the last link
+    that doesn't fit is cut by its rows.  Full shards keep what they have and
+    are named no more, so a link larger than a shard fills one after another.
+    Returns the same columns.
     """
     for turn in range(rounds):
-        held = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
-        home = held.groupBy("link").agg(F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard"))).alias("home"))
-        asked = members.join(home, "link").withColumn("_turn", F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1000)))
+        full = [r["shard"] for r in members.groupBy("shard").count().collect() if r["count"] >= 0.99 * capacity]
+        held = members.where(~F.col("shard").isin(full)).groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
+        # Joined from storage, a link with very many rows can be split over tasks.
+        home = scratch.store(held.groupBy("link").agg(F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard"))).alias("home")))
+        stays = F.col("home").isNull() | F.col("shard").isin(full)
+        asked = members.join(home, "link", "left").withColumn("home", F.when(stays, F.col("shard")).otherwise(F.col("home"))).withColumn("_turn", F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1000)))
         wishes = asked.groupBy("shard", "home", "_turn").agg(F.count(F.lit(1)).alias("rows")).collect()
         load = [0] * shards
         for wish in wishes:
@@ -46,7 +51,7 @@ def propagate_labels(members: DataFrame, shards: int, capacity: int, rounds: int
 
 
 def balanced_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shards: int = 8,
-                    rounds: int = 4) -> DataFrame:
+                    rounds: int = 6) -> DataFrame:
     """Shard and place of every document; documents with equal texts are linked.
 
     Row counts of the shards differ by one at most.  Documents start in shards
@@ -67,7 +72,7 @@ def balanced_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col(id_column).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text, F.lit(1)).alias("link"),
         F.pmod(F.xxhash64(id_column, F.lit(5)), F.lit(shards)).cast("int").alias("shard")))
-    linked = rows.groupBy("link").count().where("count > 1").select("link")
+    linked = scratch.store(rows.groupBy("link").count().where("count > 1").select("link"))
     members = scratch.store(rows.join(linked, "link").select("id", "link", "shard"))
     total = rows.count()
     settled = propagate_labels(members, shards, -(-total // shards), rounds, scratch)
