@@ -42,8 +42,6 @@ class ReadinessConfig:
     # A gap between consecutive samples longer than this (microseconds) is a long gap:
     # one and a half nominal 2 Hz intervals.
     long_gap_us: int = 750_000
-    # Dimension tables up to this many rows are broadcast to the join; larger ones are shuffled.
-    max_broadcast_rows: int = 2_000_000
 
     @property
     def sync_threshold_us(self) -> int:

@@ -72,12 +72,13 @@ def repeated_tokens(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def dangling_references(current: Mapping[str, DataFrame], broadcast_parents: Mapping[str, bool]) -> DataFrame:
+def dangling_references(current: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> DataFrame:
     """For every token reference, current child rows whose non-empty value names no current parent row.
 
     Child values are first collapsed to distinct values with their counts,
     so a value shared by a large share of rows (a hot calibration) is one row
-    in the anti join.  Parents known to be small are broadcast.
+    in the anti join.  Every token of a raw table has a current row, so
+    parents are looked up in the raw tables.
     """
     frames = []
     for child, column, parent in REFERENCES:
@@ -86,9 +87,7 @@ def dangling_references(current: Mapping[str, DataFrame], broadcast_parents: Map
         values = rows.where(F.col(column).isNotNull() & (F.col(column) != "")).groupBy(F.col(column).alias("_ref")).agg(
             F.count(F.lit(1)).alias("_n"), F.count(F.when(key_frame, F.lit(1))).alias("_kf")
         )
-        parents = current[parent].select(F.col("token").alias("_ref")).distinct()
-        if broadcast_parents.get(parent, False):
-            parents = F.broadcast(parents)
+        parents = raw[parent].select(F.col("token").alias("_ref")).distinct()
         missing = values.join(parents, "_ref", "left_anti")
         frames.append(missing.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("dangling_rows"),

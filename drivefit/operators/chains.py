@@ -44,7 +44,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sample_chain_walk(scenes: DataFrame, samples: DataFrame, max_rounds: int = 64) -> DataFrame:
+def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
     """Per current scene: chain length from its first sample, whether it reaches the declared last
     sample, samples visited from other scenes, and the declared sample count."""
     succ = _checkpoint(_successors(samples))
@@ -53,14 +53,14 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame, max_rounds: int = 6
     # `mn` is the smallest token among the links taken, which names a loop once the walk has
     # gone round it.
     level = _checkpoint(succ.select(
-        "v", F.coalesce("succ", "v").alias("e"), F.when(F.col("succ").isNotNull(), 1).otherwise(0).alias("s"),
+        "v", F.coalesce("succ", "v").alias("e"), F.when(F.col("succ").isNotNull(), 1).otherwise(0).cast("bigint").alias("s"),
         F.col("v").alias("mn"),
     ))
     levels = [level]
     width = 1
     while True:
         running = level.where(F.col("s") == width).count()
-        if running == 0 or width > node_count or len(levels) > max_rounds:
+        if running == 0 or width > node_count:
             break
         b = level.select(F.col("v").alias("e"), F.col("e").alias("e2"), F.col("s").alias("s2"), F.col("mn").alias("mn2"))
         level = _checkpoint(level.join(b, "e", "left").select(

@@ -32,8 +32,8 @@ def timestamp_alignment(
 ) -> DataFrame:
     """Per sample, the timestamp spread of its key frames and whether it is within the threshold.
 
-    Defaults to the camera-lidar check against 60 ms; `modalities=None` with
-    an explicit threshold gives the retired all-sensor check.
+    Defaults to the camera-lidar check against 60 ms; an empty `modalities`
+    with an explicit threshold gives the retired all-sensor check.
     """
     mods = config.sync_modalities if modalities is None else modalities
     limit = config.sync_threshold_ms if threshold_ms is None else threshold_ms
@@ -93,6 +93,14 @@ def annotation_counts_by_scene(annotations: DataFrame, sample_scene: DataFrame)
     )
 
 
+def annotation_flags_by_scene(annotations: DataFrame, sample_scene: DataFrame) -> DataFrame:
+    """Per scene: annotation total and valid and ghost counts, reduced to one row per sample before the join."""
+    per_sample = annotations.groupBy("sample_token").agg(
+        F.count(F.lit(1)).alias("total"), count_true(F.col("valid")).alias("valid_n"), count_true(F.col("ghost")).alias("ghost_n"))
+    return per_sample.join(sample_scene, "sample_token").groupBy("scene_token").agg(
+        *[F.sum(name).alias(name) for name in ("total", "valid_n", "ghost_n")])
+
+
 def roll_up_to_scene(
     per_sample: DataFrame, set_column: str, sums: Sequence[str], distinct_name: str, counts: Sequence[str] = ()
 ) -> DataFrame:
@@ -115,7 +123,7 @@ def roll_up_to_scene(
 
 def annotation_validity(annotations: DataFrame, sample_scene: DataFrame) -> DataFrame:
     """Per scene with annotations: total, valid and ghost counts and the ghost ratio."""
-    counts = annotation_counts_by_scene(annotations, sample_scene)
+    counts = annotation_flags_by_scene(annotations, sample_scene)
     return counts.select(
         "scene_token",
         F.col("total").alias("total_annotations"),

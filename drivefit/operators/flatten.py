@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivefit.functions.scalar import annotation_valid
-from drivefit.operators.joins import bounded_broadcast, fail_unmatched
+from drivefit.operators.joins import fail_unmatched
 from drivefit.schemas import STORED_SCHEMAS, column_names
 from drivefit.sources.raw import POSITION_COLUMNS
 
@@ -46,19 +46,15 @@ def with_valid_flag(annotations: DataFrame) -> DataFrame:
     return annotations.withColumn("valid_flag", annotation_valid())
 
 
-def calibration_channels(
-    calibrated_sensor: DataFrame, sensor: DataFrame, max_rows: int, sensor_rows: int | None = None
-) -> DataFrame:
+def calibration_channels(calibrated_sensor: DataFrame, sensor: DataFrame) -> DataFrame:
     """`calibrated_sensor_token -> (channel, modality)` through the sensor table.
 
     A calibration naming an unknown sensor keeps null channel and modality,
-    with `_sensor_known` false so callers can decide to fail.
+    with `_sensor_known` false so callers can decide to fail.  The sensor table
+    has a fixed size, a row per channel, and is always broadcast.
     """
-    sensors = bounded_broadcast(
-        sensor.select(F.col("token").alias("sensor_token"), "channel", "modality", F.lit(True).alias("_sensor_known")),
-        max_rows,
-        sensor_rows,
-    )
+    sensors = F.broadcast(
+        sensor.select(F.col("token").alias("sensor_token"), "channel", "modality", F.lit(True).alias("_sensor_known")))
     return calibrated_sensor.select(F.col("token").alias("calibrated_sensor_token"), "sensor_token").join(
         sensors, "sensor_token", "left"
     ).select(
@@ -68,24 +64,12 @@ def calibration_channels(
     )
 
 
-def attach_channels(
-    records: DataFrame,
-    calibrated_sensor: DataFrame,
-    sensor: DataFrame,
-    max_rows: int,
-    sizes: dict[str, int] | None = None,
-) -> DataFrame:
+def attach_channels(records: DataFrame, calibrated_sensor: DataFrame, sensor: DataFrame) -> DataFrame:
     """Left-join sensor records to their channel and modality; adds `_channel_known`.
 
-    `sizes` may carry measured row counts of `calibrated_sensor` and `sensor`;
-    missing ones are counted here.
+    Spark broadcasts the calibrations or shuffles both sides, by their size in bytes.
     """
-    sizes = sizes or {}
-    calib = bounded_broadcast(
-        calibration_channels(calibrated_sensor, sensor, max_rows, sizes.get("sensor")),
-        max_rows,
-        sizes.get("calibrated_sensor") if "calibrated_sensor" in sizes else calibrated_sensor.count(),
-    )
+    calib = calibration_channels(calibrated_sensor, sensor)
     joined = records.join(calib, "calibrated_sensor_token", "left")
     return joined.withColumn(
         "_channel_known", F.coalesce(F.col("_calibration_known") & F.col("_sensor_known"), F.lit(False))
@@ -96,8 +80,6 @@ def flatten_sensor_data(
     sample_data: DataFrame,
     calibrated_sensor: DataFrame,
     sensor: DataFrame,
-    max_rows: int = 2_000_000,
-    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Stored sensor records: key frames only, with channel and modality of their sensor.
 
@@ -105,7 +87,7 @@ def flatten_sensor_data(
     are dropped before the lookup, so their references are never checked.
     """
     keyframes = keyframe_filter(sample_data)
-    joined = attach_channels(keyframes, calibrated_sensor, sensor, max_rows, sizes)
+    joined = attach_channels(keyframes, calibrated_sensor, sensor)
     checked = joined.withColumn(
         "_check", fail_unmatched(F.col("_channel_known"), "key frame names an unknown calibration or sensor")
     )
@@ -114,29 +96,19 @@ def flatten_sensor_data(
     return _with_position(checked.where(F.col("_check").isNull()), names)
 
 
-def attach_categories(
-    annotations: DataFrame,
-    object_instance: DataFrame,
-    category: DataFrame,
-    max_rows: int,
-    sizes: dict[str, int] | None = None,
-) -> DataFrame:
+def attach_categories(annotations: DataFrame, object_instance: DataFrame, category: DataFrame) -> DataFrame:
     """Left-join annotations to their category name (exact stored text); adds `_category_known`.
 
-    `sizes` may carry measured row counts of `object_instance` and `category`.
+    The category table has a fixed size and is always broadcast; how the
+    objects are joined is left to Spark, which knows their size in bytes.
     """
-    sizes = sizes or {}
-    categories = bounded_broadcast(
+    categories = F.broadcast(
         category.select(F.col("token").alias("category_token"), F.col("name").alias("category_name"),
-                        F.lit(True).alias("_cat_known")),
-        max_rows,
-        sizes.get("category"),
-    )
+                        F.lit(True).alias("_cat_known")))
     instances = object_instance.select(F.col("token").alias("instance_token"), "category_token",
                                        F.lit(True).alias("_inst_known"))
     instance_names = instances.join(categories, "category_token", "left").drop("category_token")
-    instance_rows = sizes.get("object_instance") if "object_instance" in sizes else object_instance.count()
-    joined = annotations.join(bounded_broadcast(instance_names, max_rows, instance_rows), "instance_token", "left")
+    joined = annotations.join(instance_names, "instance_token", "left")
     return joined.withColumn(
         "_category_known", F.coalesce(F.col("_inst_known") & F.col("_cat_known"), F.lit(False))
     ).drop("_inst_known", "_cat_known")
@@ -146,14 +118,12 @@ def flatten_annotations(
     sample_annotation: DataFrame,
     object_instance: DataFrame,
     category: DataFrame,
-    max_rows: int = 2_000_000,
-    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Stored annotations: each labelled object with its category name and validity flag.
 
     An annotation whose instance or category is unknown fails the job.
     """
-    joined = attach_categories(sample_annotation, object_instance, category, max_rows, sizes)
+    joined = attach_categories(sample_annotation, object_instance, category)
     checked = with_valid_flag(joined).withColumn(
         "_check", fail_unmatched(F.col("_category_known"), "annotation names an unknown instance or category")
     )

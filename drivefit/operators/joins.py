@@ -1,33 +1,11 @@
-"""Joins of a large fact table to a dimension table."""
+"""Checks on joins of a fact table to a dimension table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int, rows: int | None = None) -> DataFrame:
-    """Mark `dim` for broadcast only when it holds at most `max_rows` rows.
-
-    The row count is measured, not estimated, so the broadcast copy on every
-    executor has a proven size.  Larger dimensions are left to a shuffle join;
-    with adaptive execution its skew handling splits a hot join key (such as
-    one calibration shared by most of the fleet) across several tasks.
-    """
-    measured = dim.count() if rows is None else rows
-    return F.broadcast(dim) if measured <= max_rows else dim
-
-
-def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several (small) tables, measured together in one Spark job."""
-    parts = [df.select(F.lit(name).alias("table")) for name, df in tables.items()]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    counted = {r["table"]: r["rows"] for r in union.groupBy("table").agg(F.count(F.lit(1)).alias("rows")).collect()}
-    return {name: int(counted.get(name, 0)) for name in tables}
-
-
 def fail_unmatched(matched: Column, message: str) -> Column:
     """An expression that raises `message` on rows where `matched` is false."""
     return F.when(~matched, F.raise_error(F.lit(message)))

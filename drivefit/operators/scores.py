@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, DIMENSIONS, ReadinessConfig
 from drivefit.functions.scalar import round1
-from drivefit.operators.checks import annotation_counts_by_scene, frame_completeness, roll_up_to_scene
+from drivefit.operators.checks import annotation_counts_by_scene, annotation_flags_by_scene, frame_completeness, roll_up_to_scene
 
 SCORE_COLUMNS = ["scene_token"] + [c for _, c in DIMENSIONS] + ["drs_score"]
 
@@ -87,16 +87,8 @@ def d2_frame_completeness(scenes, samples, config=DEFAULT_CONFIG) -> DataFrame:
     return d2_from_completeness(frame_completeness(scenes, samples, config))
 
 
-def d3_timestamp_alignment(key_frames, sample_scene, config=DEFAULT_CONFIG) -> DataFrame:
-    s = sensor_counts_by_scene(key_frames, sample_scene, config).where(F.col("spread_us_count") > 0)
-    return s.select(
-        "scene_token",
-        d3_expr(F.col("spread_us"), F.col("spread_us_count"), config.sync_threshold_ms).alias("d3_timestamp_alignment"),
-    )
-
-
 def d4_annotation_validity(annotations, sample_scene) -> DataFrame:
-    c = annotation_counts_by_scene(annotations, sample_scene)
+    c = annotation_flags_by_scene(annotations, sample_scene)
     return c.select("scene_token", d4_expr(F.col("total"), F.col("valid_n"), F.col("ghost_n")).alias("d4_annotation_validity"))
 
 

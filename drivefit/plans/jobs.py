@@ -14,20 +14,18 @@ from drivefit.plans.tables import Fleet
 from drivefit.sources.store import TableStore, UpsertResult
 
 
-def flattened_batches(fleet: Fleet) -> dict[str, DataFrame]:
-    """The four flattened batches of a raw export, in file order (position columns kept)."""
-    max_rows = fleet.config.max_broadcast_rows
-    sizes = fleet.dimension_rows
-    return {
-        "scenes": flatten.flatten_scenes(fleet.raw("scene")),
-        "samples": flatten.flatten_samples(fleet.raw("scene_sample")),
-        "sensor_data": flatten.flatten_sensor_data(
-            fleet.raw("sample_data"), fleet.raw("calibrated_sensor"), fleet.raw("sensor"), max_rows, sizes
-        ),
-        "annotations": flatten.flatten_annotations(
-            fleet.raw("sample_annotation"), fleet.raw("object_instance"), fleet.raw("category"), max_rows, sizes
-        ),
-    }
+STORED_TABLES = ("scenes", "samples", "sensor_data", "annotations")
+
+
+def flattened_batch(fleet: Fleet, table: str) -> DataFrame:
+    """The flattened batch of a raw export for one stored table, in file order (position columns kept)."""
+    if table == "scenes":
+        return flatten.flatten_scenes(fleet.raw("scene"))
+    if table == "samples":
+        return flatten.flatten_samples(fleet.raw("scene_sample"))
+    if table == "sensor_data":
+        return flatten.flatten_sensor_data(fleet.raw("sample_data"), fleet.raw("calibrated_sensor"), fleet.raw("sensor"))
+    return flatten.flatten_annotations(fleet.raw("sample_annotation"), fleet.raw("object_instance"), fleet.raw("category"))
 
 
 def load_all(fleet: Fleet, store: TableStore, count: bool = True) -> list[UpsertResult]:
@@ -38,7 +36,7 @@ def load_all(fleet: Fleet, store: TableStore, count: bool = True) -> list[Upsert
     `count`, batch and stored row counts are measured for the report.
     """
     store.create_tables()
-    batches = flattened_batches(fleet)
+    batches = {table: flattened_batch(fleet, table) for table in STORED_TABLES}
     # The four tables are independent: their jobs run side by side and each commits on its own.
     with ThreadPoolExecutor(max_workers=len(batches)) as pool:
         futures = [pool.submit(store.upsert, table, batch, count=count) for table, batch in batches.items()]

@@ -27,7 +27,7 @@ LOG = logging.getLogger("drivefit")
 
 
 def _fleet(spark: SparkSession, root: str, config: ReadinessConfig = DEFAULT_CONFIG) -> Fleet:
-    return Fleet.shared(spark, root, config=config)
+    return Fleet(spark, root, config=config)
 
 
 # ---- checks -------------------------------------------------------------------------------
@@ -53,7 +53,7 @@ def timestamp_alignment_all_sensors(spark: SparkSession, root: str) -> DataFrame
 def annotation_validity(spark: SparkSession, root: str) -> DataFrame:
     """Per scene: total, valid and ghost annotations and the ghost ratio."""
     f = _fleet(spark, root)
-    return checks.annotation_validity(f.annotations, f.sample_scene)
+    return checks.annotation_validity(f.flagged_annotations, f.sample_scene)
 
 
 def sync_by_scene(spark: SparkSession, root: str) -> DataFrame:
@@ -91,13 +91,14 @@ def d2_frame_completeness(spark: SparkSession, root: str) -> DataFrame:
 def d3_timestamp_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Per scene: mean camera-lidar spread mapped to 0-100 against 60 ms, clamped after averaging."""
     f = _fleet(spark, root)
-    return scores.d3_timestamp_alignment(f.key_frames, f.sample_scene, f.config)
+    spreads = _spreads_with_scene(f, f.config.sync_modalities)
+    return scores.d3_from_spreads(spreads, f.config.sync_threshold_ms, "d3_timestamp_alignment")
 
 
 def d4_annotation_validity(spark: SparkSession, root: str) -> DataFrame:
     """Per scene: valid share times one minus ghost share, as a percentage."""
     f = _fleet(spark, root)
-    return scores.d4_annotation_validity(f.annotations, f.sample_scene)
+    return scores.d4_annotation_validity(f.flagged_annotations, f.sample_scene)
 
 
 def d5_scene_diversity(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +112,7 @@ def drs(spark: SparkSession, root: str) -> DataFrame:
     return scoring.scored(_fleet(spark, root))
 
 
-def drs_weighted(spark: SparkSession, root: str, weights=(0.4, 0.3, 0.1, 0.1, 0.1)) -> DataFrame:
+def drs_weighted(spark: SparkSession, root: str, weights=DEFAULT_CONFIG.weights) -> DataFrame:
     """Readiness score with caller-supplied weights for D1..D5."""
     return scores.drs_weighted(scoring.dimensions(_fleet(spark, root)), weights)
 
@@ -221,8 +222,7 @@ def repeated_tokens(spark: SparkSession, root: str) -> DataFrame:
 def dangling_references(spark: SparkSession, root: str) -> DataFrame:
     """For every token reference between raw tables, current rows naming no current row."""
     f = _fleet(spark, root)
-    small = {t: f.dimension_rows[t] <= f.config.max_broadcast_rows for t in f.dimension_rows}
-    return audits.dangling_references({t: f.current(t) for t in RAW_TABLES}, small)
+    return audits.dangling_references({t: f.current(t) for t in RAW_TABLES}, {t: f.raw(t) for t in RAW_TABLES})
 
 
 def declared_vs_actual_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -328,8 +328,7 @@ def flatten_sensor_data(spark: SparkSession, root: str) -> DataFrame:
     """Stored sensor records: key frames with channel and modality; unknown calibrations fail."""
     f = _fleet(spark, root)
     return drop_position(flatten.flatten_sensor_data(
-        f.raw("sample_data"), f.raw("calibrated_sensor"), f.raw("sensor"), f.config.max_broadcast_rows,
-        f.dimension_rows,
+        f.raw("sample_data"), f.raw("calibrated_sensor"), f.raw("sensor")
     ))
 
 
@@ -337,8 +336,7 @@ def flatten_annotations(spark: SparkSession, root: str) -> DataFrame:
     """Stored annotations: category name and validity flag; unknown instances fail."""
     f = _fleet(spark, root)
     return drop_position(flatten.flatten_annotations(
-        f.raw("sample_annotation"), f.raw("object_instance"), f.raw("category"), f.config.max_broadcast_rows,
-        f.dimension_rows,
+        f.raw("sample_annotation"), f.raw("object_instance"), f.raw("category")
     ))
 
 
@@ -352,7 +350,7 @@ def _upsert_query(spark: SparkSession, root: str, table: str) -> DataFrame:
     f = Fleet(spark, root, strict=True)
     store = _new_store(spark, f"upsert-{table}")
     store.create_tables()
-    result = store.upsert(table, jobs.flattened_batches(f)[table])
+    result = store.upsert(table, jobs.flattened_batch(f, table))
     LOG.info("upserted %s: %d batch rows, %d stored rows (version %d)",
              table, result.batch_rows, result.stored_rows, result.version)
     return store.read(table)

@@ -11,23 +11,18 @@ from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.functions.scalar import annotation_ghost, annotation_valid
 from drivefit.operators.current import latest_rows
 from drivefit.operators.flatten import attach_categories, attach_channels
-from drivefit.operators.joins import row_counts
 from drivefit.sources.raw import POSITION_COLUMNS, read_raw, table_path
 
 # Tables whose tokens are unique by construction (fixed or clean dimension tables).
 UNIQUE_TABLES = ("calibrated_sensor", "sensor", "object_instance", "category")
 
-# Fleets shared per (session, folder, config); see Fleet.shared.
-_SHARED: dict[tuple[int, str, str, ReadinessConfig], "Fleet"] = {}
-
 
 class Fleet:
     """Lazily built DataFrames over one folder of raw tables.
 
-    Nothing here runs a job except the row counts that decide whether a
-    dimension table may be broadcast.  Each property builds its plan once per
-    instance, so a query that needs the same input twice shares one plan
-    (and Spark reuses the shuffle behind it).
+    Nothing here runs a job, and a table is opened only when a query needs it.
+    Each property builds its plan once per instance, so a query that needs the
+    same input twice shares one plan (and Spark reuses the shuffle behind it).
     """
 
     def __init__(
@@ -52,30 +47,6 @@ class Fleet:
         # Derived plans (dimensions, scores) built once per Fleet.
         self.plans: dict[str, DataFrame] = {}
 
-    @classmethod
-    def shared(
-        cls, spark: SparkSession, root: str, fmt: str = "parquet", config: ReadinessConfig = DEFAULT_CONFIG
-    ) -> "Fleet":
-        """The session's Fleet for an export folder, built once and reused by every query.
-
-        Reusing it saves re-analysing the same plans and re-measuring the
-        dimension tables; each query still runs its whole plan.  An export
-        folder is treated as an immutable snapshot: if its files change,
-        call `Fleet.forget(root)` or build a new Fleet.
-        """
-        key = (id(spark), root, fmt, config)
-        fleet = _SHARED.get(key)
-        if fleet is None or fleet.spark is not spark:
-            fleet = cls(spark, root, fmt=fmt, config=config)
-            _SHARED[key] = fleet
-        return fleet
-
-    @staticmethod
-    def forget(root: str | None = None) -> None:
-        """Drop shared Fleets (of one folder, or all)."""
-        for key in [k for k in _SHARED if root is None or k[1] == root]:
-            del _SHARED[key]
-
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame], config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
         """A fleet over raw tables already loaded as DataFrames carrying `_src_file` and `_src_row`."""
@@ -99,11 +70,6 @@ class Fleet:
                 self._current[table] = latest_rows(self.raw(table))
         return self._current[table]
 
-    @cached_property
-    def dimension_rows(self) -> dict[str, int]:
-        """Measured row counts of the four dimension tables (one job), deciding broadcasts."""
-        return row_counts({t: self.raw(t) for t in UNIQUE_TABLES})
-
     @cached_property
     def samples(self) -> DataFrame:
         """Current samples: token, scene_token, timestamp, prev, next."""
@@ -135,23 +101,23 @@ class Fleet:
             "token", "sample_token", "calibrated_sensor_token", "timestamp", *POSITION_COLUMNS
         )
         current = latest_rows(kf)
-        return attach_channels(
-            current, self.raw("calibrated_sensor"), self.raw("sensor"), self.config.max_broadcast_rows,
-            self.dimension_rows,
-        ).drop("_channel_known")
+        return attach_channels(current, self.raw("calibrated_sensor"), self.raw("sensor")).drop("_channel_known")
 
     @cached_property
-    def annotations(self) -> DataFrame:
-        """Current annotations with category_name, valid and ghost flags.
+    def flagged_annotations(self) -> DataFrame:
+        """Current annotations with valid and ghost flags.
 
-        Columns: token, sample_token, instance_token, category_name,
-        num_lidar_pts, num_radar_pts, valid, ghost.
+        Columns: token, sample_token, instance_token, num_lidar_pts,
+        num_radar_pts, valid, ghost.
         """
         ann = self.current("sample_annotation").select(
             "token", "sample_token", "instance_token", "num_lidar_pts", "num_radar_pts"
         )
-        named = attach_categories(
-            ann, self.raw("object_instance"), self.raw("category"), self.config.max_broadcast_rows,
-            self.dimension_rows,
+        return ann.withColumn("valid", annotation_valid()).withColumn("ghost", annotation_ghost())
+
+    @cached_property
+    def annotations(self) -> DataFrame:
+        """`flagged_annotations` with the category_name of each labelled object."""
+        return attach_categories(
+            self.flagged_annotations, self.raw("object_instance"), self.raw("category")
         ).drop("_category_known")
-        return named.withColumn("valid", annotation_valid()).withColumn("ghost", annotation_ghost())
