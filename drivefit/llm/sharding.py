@@ -15,31 +15,39 @@ def propagate_labels(members: DataFrame, shards: int, capacity: int, rounds: int
     `members` holds `id`, `link` (rows with the same link are neighbours) and
     `shard`.  In each round every link names the shard that holds most of it,
     and its rows elsewhere ask to move there.  A shard grants as many moves as
-    its free places allow, whole links first in a random order; the last link
-    that doesn't fit is cut by its rows.  Full shards keep what they have and
-    are named no more, so a link larger than a shard fills one after another.
+    its free places allow, large links first and the rest in a random order; a
+    link that doesn't fit is cut by its rows.  Full shards are named no more and
+    keep the links they hold most of, so a link larger than a shard fills one
+    after another.
     Returns the same columns.
     """
     for turn in range(rounds):
         full = [r["shard"] for r in members.groupBy("shard").count().collect() if r["count"] >= 0.99 * capacity]
-        held = members.where(~F.col("shard").isin(full)).groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
+        held = scratch.store(members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows")))
+        most = held.where(~F.col("shard").isin(full)).groupBy("link").agg(
+            F.max(F.struct("rows", F.xxhash64("link", "shard"), "shard")).alias("most"), F.sum("rows").alias("size"))
+        settled = F.col("most").isNull() | F.col("shard").isin(full) & (F.col("rows") > F.col("most.rows"))
         # Joined from storage, a link with very many rows can be split over tasks.
-        home = scratch.store(held.groupBy("link").agg(F.max_by("shard", F.struct("rows", F.xxhash64("link", "shard"))).alias("home")))
-        stays = F.col("home").isNull() | F.col("shard").isin(full)
-        asked = members.join(home, "link", "left").withColumn("home", F.when(stays, F.col("shard")).otherwise(F.col("home"))).withColumn("_turn", F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1000)))
+        homes = scratch.store(held.join(most, "link", "left").select(
+            "link", "shard", F.when(settled, F.col("shard")).otherwise(F.col("most.shard")).alias("home"),
+            (F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(16)) - 16 * F.floor(F.log2(F.coalesce("size", "rows")))).alias("_turn")))
+        asked = members.join(homes, ["link", "shard"])
         wishes = asked.groupBy("shard", "home", "_turn").agg(F.count(F.lit(1)).alias("rows")).collect()
         load = [0] * shards
         for wish in wishes:
             load[wish["shard"]] += wish["rows"]
         moving = sorted((w for w in wishes if w["shard"] != w["home"]), key=lambda w: (w["_turn"], w["shard"], w["home"]))
-        granted = []
-        for wish in moving:
-            share = min(1.0, max(0, capacity - load[wish["home"]]) / wish["rows"])
-            if share > 0:
-                moved = int(share * wish["rows"])
-                load[wish["home"]] += moved
-                load[wish["shard"]] -= moved
-                granted.append((wish["shard"], wish["home"], wish["_turn"], share))
+        moved = [0] * len(moving)
+        for _ in range(50):  # a move frees places, so those that wait are asked again
+            before = sum(moved)
+            for k, wish in enumerate(moving):
+                rows = max(0, min(wish["rows"] - moved[k], capacity - load[wish["home"]]))
+                moved[k] += rows
+                load[wish["home"]] += rows
+                load[wish["shard"]] -= rows
+            if sum(moved) == before:
+                break
+        granted = [(w["shard"], w["home"], w["_turn"], n / w["rows"]) for w, n in zip(moving, moved) if n]
         if not granted:
             break
         quotas = members.sparkSession.createDataFrame(granted, "shard int, home int, _turn long, _share double")
@@ -59,7 +67,8 @@ def balanced_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str
     `propagate_labels`).  At last the documents, in the order of their shard
     and link, are cut into stretches of equal length.  Unlinked documents
     come last in each shard, so the cuts fall among them where they can and
-    split at most one link each.
+    split at most one link each.  They also make the room in which linked ones
+    move; where nearly all documents are linked, more links stay split.
 
     Returns one row per row of `docs`: the id, `size` (UTF-8 bytes and 1),
     `text_crc32`, `shard` and `slot` (0, 1, 2, ... in the shard).  A null text

@@ -111,7 +111,7 @@ def test_ablation_counts_what_a_rule_alone_rejects(spark):
 
 
 def test_equal_texts_share_a_shard_and_shards_are_even(spark):
-    texts = [f"text {k % 700}" if k % 3 else "copied everywhere" for k in range(2003)]
+    texts = [["copied everywhere", f"text {k % 700}", f"own text {k}"][k % 3] for k in range(2003)]
     rows = sharding.balanced_shards(_docs(spark, texts)).collect()
     slots = Counter(r["shard"] for r in rows)
     assert max(slots.values()) - min(slots.values()) <= 1 and len(slots) == 8
