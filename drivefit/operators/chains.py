@@ -27,6 +27,8 @@ rounds, however long they are.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per current scene: chain length from its first sample, whether it reaches the declared last
-    sample, samples visited from other scenes, and the declared sample count."""
+def _double(samples: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The doubling levels, and where every sample ends up: v, term, dist, looping, mn."""
     succ = _checkpoint(_successors(samples))
     node_count = succ.count()
     # Level 0: one link (or none at the end of a chain).
@@ -72,9 +73,14 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
         levels.append(level)
         width *= 2
     # Samples still moving after more rounds than there are samples sit on or lead into a loop.
-    final = level.select("v", F.col("e").alias("term"), F.col("s").alias("dist"),
-                         (F.col("s") == width).alias("looping"), "mn")
+    return levels, level.select("v", F.col("e").alias("term"), F.col("s").alias("dist"),
+                                (F.col("s") == width).alias("looping"), "mn")
+
 
+def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per current scene: chain length from its first sample, whether it reaches the declared last
+    sample, samples visited from other scenes, and the declared sample count."""
+    levels, final = _double(samples)
     heads = scenes.select(
         F.col("token").alias("scene_token"), F.col("first_sample_token").alias("v"),
         "last_sample_token", F.col("nbr_samples").alias("declared_samples"),
@@ -123,63 +129,83 @@ def _lift(state: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return state
 
 
-def _walk_loops(looping: DataFrame, levels: list[DataFrame], final: DataFrame, samples: DataFrame) -> DataFrame:
-    """Chains that run into a loop: the tail before the loop, then the loop once."""
+class _Loops(NamedTuple):
+    """The samples that walk round a loop for ever."""
+
+    nodes: DataFrame  # v: samples on a loop or leading into one
+    members: DataFrame  # v: samples on a loop
+    jumps: list[DataFrame]  # the doubling levels of `nodes`, with whether a jump ends on a loop
+    name: DataFrame  # v, m: the smallest token of the loop that v is on
+
+
+def _find_loops(levels: list[DataFrame], final: DataFrame) -> _Loops:
     nodes = _checkpoint(final.where(F.col("looping")).select("v", F.col("term").alias("far")))
     # The samples reached after more links than there are samples are the loop members.
-    loop_members = _checkpoint(nodes.select(F.col("far").alias("v")).distinct())
-    member_flag = loop_members.select(F.col("v").alias("e"), F.lit(True).alias("e_loop"))
+    members = _checkpoint(nodes.select(F.col("far").alias("v")).distinct())
+    member_flag = members.select(F.col("v").alias("e"), F.lit(True).alias("e_loop"))
     jumps = [
         _checkpoint(level.join(nodes, "v", "left_semi").select("v", "e").join(member_flag, "e", "left").select(
             "v", "e", F.coalesce(F.col("e_loop"), F.lit(False)).alias("e_loop")))
         for level in levels
     ]
-    # Loop name: the smallest token within 2^len(levels) links of a member, which covers the loop.
-    name = final.join(loop_members, "v", "left_semi").select("v", F.col("mn").alias("m"))
-    sizes = name.groupBy("m").agg(F.count(F.lit(1)).alias("loop_length"))
-    before = jumps[0].join(loop_members, "v", "left_semi").select(F.col("v").alias("_last"), F.col("e").alias("entry"))
-
-    def tails(starts: DataFrame) -> DataFrame:
-        """(u, tail, entry): links before the loop, and the loop sample the chain enters."""
-        flagged = starts.join(loop_members.select(F.col("v").alias("u"), F.lit(True).alias("_in")), "u", "left")
-        on_loop = flagged.where(F.col("_in").isNotNull()).select("u", F.lit(0).cast("bigint").alias("tail"),
-                                                                   F.col("u").alias("entry"))
-        state = flagged.where(F.col("_in").isNull()).select("u", F.col("u").alias("cur"), F.lit(0).cast("bigint").alias("d"))
-        for k in range(len(jumps) - 1, -1, -1):
-            jump = jumps[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"), F.col("e_loop").alias("_tl"))
-            state = _checkpoint(state.join(jump, "cur", "inner").select(
-                "u",
-                F.when(~F.col("_tl"), F.col("_to")).otherwise(F.col("cur")).alias("cur"),
-                F.when(~F.col("_tl"), F.col("d") + (1 << k)).otherwise(F.col("d")).alias("d"),
-            ))
-        first = jumps[0].select(F.col("v").alias("cur"), F.col("e").alias("entry"))
-        off_loop = state.join(first, "cur", "inner").select("u", (F.col("d") + 1).alias("tail"), "entry")
-        return off_loop.unionByName(on_loop)
-
-    heads = tails(looping.select(F.col("v").alias("u")).distinct()).withColumnRenamed("u", "v")
-    walked = _checkpoint(
+    # The smallest token within 2^len(levels) links of a member covers its loop.
+    name = final.join(members, "v", "left_semi").select("v", F.col("mn").alias("m"))
+    return _Loops(nodes, members, jumps, name)
+
+
+def _tails(starts: DataFrame, loops: _Loops) -> DataFrame:
+    """(u, tail, entry): links before the loop, and the loop sample the chain enters."""
+    flagged = starts.join(loops.members.select(F.col("v").alias("u"), F.lit(True).alias("_in")), "u", "left")
+    on_loop = flagged.where(F.col("_in").isNotNull()).select(
+        "u", F.lit(0).cast("bigint").alias("tail"), F.col("u").alias("entry"))
+    state = flagged.where(F.col("_in").isNull()).select("u", F.col("u").alias("cur"), F.lit(0).cast("bigint").alias("d"))
+    for k in range(len(loops.jumps) - 1, -1, -1):
+        jump = loops.jumps[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"), F.col("e_loop").alias("_tl"))
+        state = _checkpoint(state.join(jump, "cur", "inner").select(
+            "u",
+            F.when(~F.col("_tl"), F.col("_to")).otherwise(F.col("cur")).alias("cur"),
+            F.when(~F.col("_tl"), F.col("d") + (1 << k)).otherwise(F.col("d")).alias("d"),
+        ))
+    first = loops.jumps[0].select(F.col("v").alias("cur"), F.col("e").alias("entry"))
+    off_loop = state.join(first, "cur", "inner").select("u", (F.col("d") + 1).alias("tail"), "entry")
+    return off_loop.unionByName(on_loop)
+
+
+def _enter_loops(looping: DataFrame, loops: _Loops) -> DataFrame:
+    """Per scene whose chain runs into a loop: `tail`, `entry`, `loop_length`, loop name `m` and `_last`, visited last."""
+    sizes = loops.name.groupBy("m").agg(F.count(F.lit(1)).alias("loop_length"))
+    before = loops.jumps[0].join(loops.members, "v", "left_semi").select(F.col("v").alias("_last"), F.col("e").alias("entry"))
+    heads = _tails(looping.select(F.col("v").alias("u")).distinct(), loops).withColumnRenamed("u", "v")
+    return (
         looping.select("scene_token", "v", "last_sample_token", "declared_samples")
         .join(heads, "v", "inner")
-        .join(name.select(F.col("v").alias("entry"), "m"), "entry", "inner")
+        .join(loops.name.select(F.col("v").alias("entry"), "m"), "entry", "inner")
         .join(sizes, "m", "inner")
         .join(before, "entry", "inner")
     )
+
+
+def _walk_loops(looping: DataFrame, levels: list[DataFrame], final: DataFrame, samples: DataFrame) -> DataFrame:
+    """Chains that run into a loop: the tail before the loop, then the loop once."""
+    loops = _find_loops(levels, final)
+    walked = _checkpoint(_enter_loops(looping, loops))
     # Own samples on the loop: loop members per (loop name, scene).
-    own_loop = name.join(samples.select(F.col("token").alias("v"), "scene_token"), "v", "inner").groupBy(
+    own_loop = loops.name.join(samples.select(F.col("token").alias("v"), "scene_token"), "v", "inner").groupBy(
         "m", "scene_token").agg(F.count(F.lit(1)).alias("_own_loop"))
     # Own samples on the tail: a looping, off-loop sample of the scene that the walk reaches
     # after tail(first) - tail(sample) links.
     members = samples.select(F.col("token").alias("u"), "scene_token").join(
-        nodes.select(F.col("v").alias("u")), "u", "left_semi").join(loop_members.withColumnRenamed("v", "u"), "u", "left_anti")
-    member_tails = tails(members.select("u")).join(name.select(F.col("v").alias("entry"), F.col("m").alias("u_m")), "entry")
+        loops.nodes.select(F.col("v").alias("u")), "u", "left_semi").join(
+        loops.members.withColumnRenamed("v", "u"), "u", "left_anti")
+    member_tails = _tails(members.select("u"), loops).join(loops.name.select(F.col("v").alias("entry"), F.col("m").alias("u_m")), "entry")
     candidates = walked.select("scene_token", F.col("v").alias("cur"), "tail", "m").join(members, "scene_token").join(
         member_tails.select("u", F.col("tail").alias("u_tail"), "u_m"), "u"
     ).where((F.col("u_m") == F.col("m")) & (F.col("u_tail") <= F.col("tail")))
-    reached = _lift(candidates.select("scene_token", "u", "cur", (F.col("tail") - F.col("u_tail")).alias("rem")), jumps)
+    reached = _lift(candidates.select("scene_token", "u", "cur", (F.col("tail") - F.col("u_tail")).alias("rem")), loops.jumps)
     own_tail = reached.where(F.col("cur") == F.col("u")).groupBy("scene_token").agg(F.count(F.lit(1)).alias("_own_tail"))
     out = walked.join(own_loop, ["m", "scene_token"], "left").join(own_tail, "scene_token", "left")
     length = F.col("tail") + F.col("loop_length")
-    found = out.select(
+    return out.select(
         "scene_token",
         length.cast("bigint").alias("chain_length"),
         F.coalesce(F.col("_last") == F.col("last_sample_token"), F.lit(False)).alias("reaches_last"),
@@ -187,4 +213,28 @@ def _walk_loops(looping: DataFrame, levels: list[DataFrame], final: DataFrame, s
         .cast("bigint").alias("foreign_samples"),
         "declared_samples",
     )
-    return found
+
+
+def sample_chain_loops(scenes: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per current scene: how its sample chain ends, and the loop it runs into, if any.
+
+    `ending` is `loop` when a `next` names a sample visited before, otherwise
+    `complete` when the walk stops at the scene's declared last sample, and
+    `truncated` when it stops elsewhere or never starts.
+    """
+    levels, final = _double(samples)
+    started = scenes.select(
+        F.col("token").alias("scene_token"), F.col("first_sample_token").alias("v"), "last_sample_token",
+        F.col("nbr_samples").alias("declared_samples"),
+    ).join(final, "v", "left")
+    looping = started.where("looping")
+    plain = started.where("NOT coalesce(looping, false)").select(
+        "scene_token", F.coalesce(F.col("dist") + 1, F.lit(0)).cast("bigint").alias("visited_samples"),
+        F.when(F.col("term") == F.col("last_sample_token"), "complete").otherwise("truncated").alias("ending"),
+        F.lit(None).cast("string").alias("loop_start"), F.lit(0).cast("bigint").alias("loop_samples"))
+    if looping.isEmpty():
+        return plain
+    walked = _enter_loops(looping, _find_loops(levels, final))
+    return plain.unionByName(walked.select(
+        "scene_token", (F.col("tail") + F.col("loop_length")).cast("bigint").alias("visited_samples"),
+        F.lit("loop").alias("ending"), F.col("entry").alias("loop_start"), F.col("loop_length").alias("loop_samples")))

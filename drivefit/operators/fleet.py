@@ -32,6 +32,33 @@ def channel_offset_profile(key_frames: DataFrame, samples: DataFrame) -> DataFra
     )
 
 
+def log_sync_drift(key_frames: DataFrame, samples: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Per drive log and camera channel: the trend of the camera-lidar offset over the log's time span.
+
+    A camera key frame's offset is its distance from its sample's first lidar
+    key frame.  The trend is the slope of the least-squares line of offset
+    over lidar time.  Times are taken from the start of the log, so that
+    the sums keep microseconds apart.
+    """
+    logs = samples.join(scenes.select(F.col("token").alias("scene_token"), "log_token"), "scene_token").where(
+        F.col("log_token").isNotNull())
+    starts = logs.groupBy("log_token").agg(F.coalesce(F.min("timestamp"), F.lit(0)).alias("_start"))
+    sample_log = logs.select(F.col("token").alias("sample_token"), "log_token")
+    lidar = key_frames.where("modality = 'lidar'").groupBy("sample_token").agg(F.min("timestamp").alias("_lidar"))
+    points = (
+        key_frames.where("modality = 'camera' AND channel IS NOT NULL AND timestamp IS NOT NULL").select("sample_token", "channel", "timestamp")
+        .join(lidar.where("_lidar IS NOT NULL"), "sample_token").join(sample_log, "sample_token").join(starts, "log_token")
+        .select("log_token", "channel", (F.col("_lidar") - F.col("_start")).alias("_at"), (F.col("timestamp") - F.col("_lidar")).alias("_offset")))
+    at, offset = F.col("_at").cast("double"), F.col("_offset").cast("double")
+    trend = points.groupBy("log_token", "channel").agg(
+        F.count(F.lit(1)).alias("key_frames"), (F.max("_at") - F.min("_at")).alias("_span"), F.sum("_offset").alias("_sum"),
+        F.covar_pop(offset, at).alias("_together"), F.var_pop(at).alias("_spread"))
+    return trend.select(
+        "log_token", "channel", "key_frames", (F.col("_span") / F.lit(1_000_000.0)).alias("span_seconds"),
+        (F.col("_sum") / F.col("key_frames") / F.lit(1000.0)).alias("mean_offset_ms"),
+        F.when(F.col("_span") > 0, F.col("_together") / F.col("_spread") * F.lit(3_600_000.0)).alias("drift_ms_per_hour"))
+
+
 def sync_pass_rate_by_scene(key_frames: DataFrame, sample_scene: DataFrame, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per scene: share of its samples whose camera-lidar spread is within the threshold."""
     spreads = sample_spreads(key_frames, config.sync_modalities).join(sample_scene, "sample_token", "inner")

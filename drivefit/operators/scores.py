@@ -16,11 +16,13 @@ rows are partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, DIMENSIONS, ReadinessConfig
-from drivefit.functions.scalar import round1
+from drivefit.functions.scalar import readiness_band, round1
 from drivefit.operators.checks import annotation_counts_by_scene, annotation_flags_by_scene, frame_completeness, roll_up_to_scene
 
 SCORE_COLUMNS = ["scene_token"] + [c for _, c in DIMENSIONS] + ["drs_score"]
@@ -69,13 +71,8 @@ def d5_expr(category_count: Column, config: ReadinessConfig = DEFAULT_CONFIG) ->
     return F.least(category_count / F.lit(float(config.total_categories)) * F.lit(100.0), F.lit(100.0))
 
 
-def d2_from_completeness(completeness: DataFrame) -> DataFrame:
-    expected = F.col("expected_samples")
-    ratio = F.col("actual_samples") / expected * F.lit(100.0)
-    return completeness.select(
-        "scene_token",
-        F.when(expected > 0, F.least(ratio, F.lit(100.0))).alias("d2_frame_completeness"),
-    )
+def d2_expr(declared: Column, expected: Column) -> Column:
+    return F.when(expected > 0, F.least(declared / expected * F.lit(100.0), F.lit(100.0)))
 
 
 def d1_sensor_coverage(key_frames, sample_scene, config=DEFAULT_CONFIG) -> DataFrame:
@@ -84,7 +81,8 @@ def d1_sensor_coverage(key_frames, sample_scene, config=DEFAULT_CONFIG) -> DataF
 
 
 def d2_frame_completeness(scenes, samples, config=DEFAULT_CONFIG) -> DataFrame:
-    return d2_from_completeness(frame_completeness(scenes, samples, config))
+    return frame_completeness(scenes, samples, config).select(
+        "scene_token", d2_expr(F.col("actual_samples"), F.col("expected_samples")).alias("d2_frame_completeness"))
 
 
 def d4_annotation_validity(annotations, sample_scene) -> DataFrame:
@@ -110,35 +108,63 @@ def unrounded_dimensions(
     is reduced per sample and per scene before the per-scene results meet, so
     sensor records and annotations are never joined row by row.
     """
+    measures = scene_measures(key_frames, samples, scenes, annotations, config)
+    return measures.select("scene_token", *[d.alias(f"d{i}") for i, d in enumerate(dimension_exprs(config), start=1)])
+
+
+def scene_measures(key_frames: DataFrame, samples: DataFrame, scenes: DataFrame, annotations: DataFrame,
+                   config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What was counted in every scene with a key frame; thresholds and rates come in only afterwards."""
     sample_scene = samples.select(F.col("token").alias("sample_token"), "scene_token")
-    sensors = sensor_counts_by_scene(key_frames, sample_scene, config).select(
-        "scene_token",
-        d1_expr(F.col("channel_count"), config).alias("d1"),
-        d3_expr(F.col("spread_us"), F.col("spread_us_count"), config.sync_threshold_ms).alias("d3"),
+    frames = frame_completeness(scenes, samples, config).select("scene_token", "actual_samples", "duration_seconds")
+    return (
+        sensor_counts_by_scene(key_frames, sample_scene, config)
+        .join(frames, "scene_token", "left")
+        .join(annotation_counts_by_scene(annotations, sample_scene), "scene_token", "left")
     )
-    frames = d2_from_completeness(frame_completeness(scenes, samples, config)).withColumnRenamed(
-        "d2_frame_completeness", "d2"
-    )
-    labels = annotation_counts_by_scene(annotations, sample_scene).select(
-        "scene_token",
-        d4_expr(F.col("total"), F.col("valid_n"), F.col("ghost_n")).alias("d4"),
-        d5_expr(F.col("category_count"), config).alias("d5"),
-    )
-    joined = sensors.join(frames, "scene_token", "left").join(labels, "scene_token", "left")
-    return joined.select(
-        "scene_token", *[F.coalesce(F.col(f"d{i}"), F.lit(0.0)).alias(f"d{i}") for i in range(1, 6)]
+
+
+def dimension_exprs(config: ReadinessConfig = DEFAULT_CONFIG) -> list[Column]:
+    """D1-D5 over the columns of `scene_measures`, a missing or null dimension as 0."""
+    expected = F.col("duration_seconds") * F.lit(float(config.capture_rate_hz))
+    dimensions = (
+        d1_expr(F.col("channel_count"), config),
+        d2_expr(F.col("actual_samples"), expected),
+        d3_expr(F.col("spread_us"), F.col("spread_us_count"), config.sync_threshold_ms),
+        d4_expr(F.col("total"), F.col("valid_n"), F.col("ghost_n")),
+        F.when(F.col("category_count").isNotNull(), d5_expr(F.col("category_count"), config)),
     )
+    return [F.coalesce(d, F.lit(0.0)) for d in dimensions]
 
 
-def weighted_sum(weights) -> Column:
-    """D1*w1 + D2*w2 + ... summed left to right in doubles."""
+def weighted_sum(weights, dimensions: Sequence[Column] | None = None) -> Column:
+    """D1*w1 + D2*w2 + ... summed left to right in doubles; the dimensions are columns d1..d5 unless given."""
     total = None
-    for i, w in enumerate(weights, start=1):
-        term = F.col(f"d{i}") * F.lit(float(w))
+    for d, w in zip(dimensions or [F.col(f"d{i}") for i in range(1, 6)], weights):
+        term = d * F.lit(float(w))
         total = term if total is None else total + term
     return total
 
 
+def settings_comparison(measures: DataFrame, settings: Mapping[str, ReadinessConfig]) -> DataFrame:
+    """Score and band of every scene under each named setting, and their change from the first one.
+
+    The facts are counted once (`scene_measures`); a setting only changes the
+    arithmetic on those counts.
+    """
+    scored = measures.select("scene_token", *[
+        round1(weighted_sum(config.weights, dimension_exprs(config))).alias(f"s{k}") for k, config in enumerate(settings.values())])
+    each = F.array(*[
+        F.struct(
+            F.lit(name).alias("setting"), F.col(f"s{k}").alias("drs_score"),
+            readiness_band(f"s{k}", config).alias("readiness_band"),
+            (round1(F.col(f"s{k}") - F.col("s0")) + F.lit(0.0)).alias("drs_change"),  # + 0.0 turns -0.0 into 0.0
+            (readiness_band(f"s{k}", config) != readiness_band("s0", next(iter(settings.values())))).alias("band_changed"))
+        for k, (name, config) in enumerate(settings.items())])
+    return scored.select("scene_token", F.explode(each).alias("_s")).select(
+        "_s.setting", "scene_token", "_s.drs_score", "_s.readiness_band", "_s.drs_change", "_s.band_changed")
+
+
 def drs(dimensions: DataFrame, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Round the five dimensions and the weighted composite to one decimal."""
     return dimensions.select(

@@ -469,3 +469,82 @@ SELECT s.token AS scene_token, coalesce(x.chain_length, 0) AS chain_length,
        coalesce(x.foreign_samples, 0) AS foreign_samples, s.nbr_samples AS declared_samples
 FROM cur_scene s LEFT JOIN summary x ON x.scene_token = s.token"""
 BY_QUERY["sample_chain_walk"] = SAMPLE_CHAIN_WALK
+
+LOG_SYNC_DRIFT = "WITH " + ",\n".join([CUR_SCENE, CUR_SAMPLE, KEY_FRAMES]) + """,
+lidar AS (SELECT sample_token, min(timestamp) AS instant FROM kf WHERE modality = 'lidar' GROUP BY sample_token),
+points AS (
+  SELECT s.log_token, k.channel, l.instant, k.timestamp - l.instant AS gap, min(l.instant) OVER (PARTITION BY s.log_token) AS start
+  FROM kf k JOIN lidar l ON l.sample_token = k.sample_token JOIN cur_sample m ON m.token = k.sample_token
+  JOIN cur_scene s ON s.token = m.scene_token
+  WHERE k.modality = 'camera' AND s.log_token IS NOT NULL AND l.instant IS NOT NULL)
+SELECT log_token, channel, count(*) AS key_frames, (max(instant) - min(instant)) / 1e6 AS span_seconds,
+       sum(gap) / count(*) / 1000 AS mean_offset_ms,
+       CASE WHEN max(instant) > min(instant) THEN regr_slope(gap / 1e3, (instant - start) / 3.6e9) END AS drift_ms_per_hour
+FROM points GROUP BY log_token, channel"""
+BY_QUERY["log_sync_drift"] = LOG_SYNC_DRIFT
+
+OBJECT_TRACK_EVIDENCE = "WITH " + ",\n".join([CUR_SAMPLE, ANNOTATIONS.replace("a.sample_token,", "a.sample_token, a.instance_token,")]) + """,
+numbered AS (
+  SELECT token, scene_token, row_number() OVER (PARTITION BY scene_token ORDER BY timestamp, token) AS place FROM cur_sample),
+seen AS (
+  SELECT a.instance_token, n.scene_token, n.place, any_value(a.category_name) AS category_name, bool_or(a.valid) AS confirmed
+  FROM ann a JOIN numbered n ON n.token = a.sample_token GROUP BY ALL),
+tracks AS (
+  SELECT instance_token, scene_token, any_value(category_name) AS category_name, min(place) AS first, max(place) AS last,
+         count(*) AS labelled, count_if(confirmed) AS confirmed
+  FROM seen GROUP BY ALL),
+marks AS (
+  SELECT instance_token, scene_token, place FROM seen WHERE confirmed
+  UNION ALL SELECT instance_token, scene_token, first - 1 FROM tracks
+  UNION ALL SELECT instance_token, scene_token, last + 1 FROM tracks),
+runs AS (SELECT instance_token, scene_token, place - lag(place) OVER (PARTITION BY instance_token, scene_token ORDER BY place) - 1 AS run FROM marks),
+longest AS (SELECT instance_token, scene_token, max(run) AS run FROM runs GROUP BY ALL)
+SELECT t.instance_token, t.scene_token, t.category_name, t.last - t.first + 1 AS span_samples, t.labelled AS labelled_samples,
+       t.confirmed AS confirmed_samples, l.run AS longest_unconfirmed_run
+FROM tracks t JOIN longest l ON l.instance_token IS NOT DISTINCT FROM t.instance_token AND l.scene_token IS NOT DISTINCT FROM t.scene_token"""
+BY_QUERY["object_track_evidence"] = OBJECT_TRACK_EVIDENCE
+
+
+def _score_under(name: str, threshold: int, channels: int, rate: int) -> str:
+    """The readiness scores under one setting."""
+    dims = DIMENSION_CTES.replace("/ 12 * 100", f"/ {channels} * 100").replace("/ 1000 / 60)", f"/ 1000 / {threshold})").replace(
+        "duration_seconds * 2", f"duration_seconds * {rate}")
+    return f"SELECT '{name}' AS setting, scene_token, drs_score FROM (WITH {dims} SELECT * FROM scores)"
+
+
+SETTINGS = (("default", 60, 12, 2), ("sync_50", 50, 12, 2), ("channels_13", 60, 13, 2), ("rate_1", 60, 12, 1))
+SETTINGS_COMPARISON = "WITH every AS (" + " UNION ALL ".join(_score_under(*s) for s in SETTINGS) + """),
+banded AS (
+  SELECT *, CASE WHEN drs_score >= 90 THEN 'Excellent' WHEN drs_score >= 76 THEN 'Good' WHEN drs_score >= 61 THEN 'Marginal'
+                 WHEN drs_score >= 41 THEN 'Needs Repair' ELSE 'Reject' END AS band FROM every)
+SELECT b.setting, b.scene_token, b.drs_score, b.band AS readiness_band, round(b.drs_score - f.drs_score, 1) AS drs_change,
+       b.band <> f.band AS band_changed
+FROM banded b JOIN banded f ON f.scene_token = b.scene_token AND f.setting = 'default'"""
+BY_QUERY["settings_comparison"] = SETTINGS_COMPARISON
+
+
+def _delivered(table: str, later: str) -> str:
+    """The current rows of a table after all later deliveries."""
+    return f"""(SELECT * EXCLUDE (load_no, _pos) FROM (
+      SELECT *, 0 AS load_no, row_number() OVER () AS _pos FROM {table}
+      UNION ALL BY NAME SELECT *, row_number() OVER () AS _pos FROM {later})
+    QUALIFY row_number() OVER (PARTITION BY token ORDER BY load_no DESC, _pos DESC) = 1)"""
+
+
+SAMPLE_CHAIN_LOOPS = f"""WITH RECURSIVE cur_scene AS {_delivered('scene', 'reload_scene')},
+cur_sample AS {_delivered('scene_sample', 'reload_sample')},
+walk(scene_token, node, step, path) AS (
+  SELECT s.token, m.token, 1, [m.token] FROM cur_scene s JOIN cur_sample m ON m.token = s.first_sample_token
+  UNION ALL
+  SELECT w.scene_token, n.token, w.step + 1, list_append(w.path, n.token)
+  FROM walk w JOIN cur_sample c ON c.token = w.node JOIN cur_sample n ON n.token = c.next
+  WHERE NOT list_contains(w.path, n.token)),
+ends AS (SELECT scene_token, max(step) AS steps, arg_max(node, step) AS last_node, arg_max(path, step) AS path FROM walk GROUP BY scene_token),
+found AS (
+  SELECT s.token AS scene_token, s.last_sample_token, e.*  EXCLUDE (scene_token), list_position(e.path, c.next) AS back
+  FROM cur_scene s LEFT JOIN ends e ON e.scene_token = s.token LEFT JOIN cur_sample c ON c.token = e.last_node)
+SELECT scene_token, coalesce(steps, 0) AS visited_samples,
+       CASE WHEN back > 0 THEN 'loop' WHEN last_node = last_sample_token THEN 'complete' ELSE 'truncated' END AS ending,
+       CASE WHEN back > 0 THEN path[back] END AS loop_start, CASE WHEN back > 0 THEN steps - back + 1 ELSE 0 END AS loop_samples
+FROM found"""
+BY_QUERY["sample_chain_loops"] = SAMPLE_CHAIN_LOOPS

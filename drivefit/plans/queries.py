@@ -8,15 +8,16 @@ collected to the driver.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
-from drivefit.operators import audits, chains, checks, flatten, reports, scores
+from drivefit.operators import audits, chains, checks, flatten, reports, scores, tracks
 from drivefit.operators import fleet as fleet_ops
 from drivefit.plans import jobs, scoring
-from drivefit.plans.tables import Fleet
+from drivefit.plans.tables import Fleet, with_deliveries
 from drivefit.schemas import RAW_TABLES
 from drivefit.session import work_folder
 from drivefit.sources.raw import drop_position
@@ -117,6 +118,14 @@ def drs_weighted(spark: SparkSession, root: str, weights=DEFAULT_CONFIG.weights)
     return scores.drs_weighted(scoring.dimensions(_fleet(spark, root)), weights)
 
 
+def settings_comparison(spark: SparkSession, root: str, settings=(("default", 60, 12, 2),)) -> DataFrame:
+    """Scores and bands under several quality settings: name, sync threshold in ms, expected channels, capture rate in Hz."""
+    f = _fleet(spark, root)
+    named = {name: replace(f.config, sync_threshold_ms=threshold, expected_channels=channels, capture_rate_hz=rate)
+             for name, threshold, channels, rate in settings}
+    return scores.settings_comparison(scores.scene_measures(f.key_frames, f.samples, f.scenes, f.annotations, f.config), named)
+
+
 def _spreads_with_scene(f: Fleet, modalities) -> DataFrame:
     return checks.sample_spreads(f.key_frames, modalities).join(f.sample_scene, "sample_token", "inner")
 
@@ -301,6 +310,18 @@ def median_offset_sync(spark: SparkSession, root: str) -> DataFrame:
     return fleet_ops.median_offset_sync(_fleet(spark, root).key_frames)
 
 
+def log_sync_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per drive log and camera channel: how the camera-lidar offset drifts over the log, to find rigs that lose sync."""
+    f = _fleet(spark, root)
+    return fleet_ops.log_sync_drift(f.key_frames, f.samples, f.scenes)
+
+
+def object_track_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked object and scene: how long its boxes go without any lidar or radar point."""
+    f = _fleet(spark, root)
+    return tracks.object_track_evidence(f.annotations, f.samples)
+
+
 # ---- flattening --------------------------------------------------------------------------
 
 def flatten_scenes(spark: SparkSession, root: str) -> DataFrame:
@@ -401,3 +422,10 @@ def sample_chain_walk(spark: SparkSession, root: str) -> DataFrame:
     work_folder(spark)
     f = _fleet(spark, root)
     return chains.sample_chain_walk(f.scenes, f.samples)
+
+
+def sample_chain_loops(spark: SparkSession, root: str) -> DataFrame:
+    """Per scene, after all later deliveries: whether its sample chain is complete, truncated or runs in a loop."""
+    work_folder(spark)
+    f = Fleet.from_frames(spark, {table: with_deliveries(spark, root, table) for table in ("scene", "scene_sample")})
+    return chains.sample_chain_loops(f.scenes, f.samples)

@@ -6,16 +6,33 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.functions.scalar import annotation_ghost, annotation_valid
 from drivefit.operators.current import latest_rows
 from drivefit.operators.flatten import attach_categories, attach_channels
+from drivefit.schemas import RAW_SCHEMAS
 from drivefit.sources.raw import POSITION_COLUMNS, read_raw, table_path
 
 # Tables whose tokens are unique by construction (fixed or clean dimension tables).
 UNIQUE_TABLES = ("calibrated_sensor", "sensor", "object_instance", "category")
 
+# Tables of later deliveries: the columns of the table they add to, and `load_no`.
+DELIVERIES = {
+    "scene": "reload_scene", "scene_sample": "reload_sample", "sample_data": "reload_sample_data",
+    "sample_annotation": "reload_annotation",
+}
+
+
+def with_deliveries(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A raw table followed by its later deliveries in order of `load_no`; the order is in the position columns."""
+    path = table_path(root, DELIVERIES[table])
+    later = read_raw(spark, path, table, schema=StructType([*RAW_SCHEMAS[table].fields, StructField("load_no", LongType())]))
+    first = read_raw(spark, table_path(root, table), table).withColumn("load_no", F.lit(0).cast("long"))
+    place = F.concat(F.lpad(F.col("load_no").cast("string"), 19, "0"), F.lit(" "), F.col("_src_file"))
+    return first.unionByName(later).withColumn("_src_file", place).drop("load_no")
+
 
 class Fleet:
     """Lazily built DataFrames over one folder of raw tables.

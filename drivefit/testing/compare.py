@@ -5,15 +5,16 @@ from __future__ import annotations
 import math
 import os
 
+from drivefit.plans.tables import DELIVERIES
 from drivefit.schemas import RAW_TABLES
 
 
 def duckdb_connection(root: str):
-    """A DuckDB connection with every raw table of `root` registered as a view under its name."""
+    """A DuckDB connection with every raw table and later delivery of `root` registered as a view under its name."""
     import duckdb
 
     con = duckdb.connect()
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, *DELIVERIES.values()):
         path = os.path.join(root, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
