@@ -206,21 +206,27 @@ class _Remembered(dict):
         return ids
 
 
-def encode_texts(model: PieceModel, texts: Iterable[str | None], most_remembered: int = 400_000) -> Iterator[np.ndarray | None]:
-    """The ids of each text; None for None."""
+def text_encoder(model: PieceModel, most_remembered: int = 400_000) -> Callable[[str | None], np.ndarray | None]:
+    """A function that gives the ids of a text, and None for None.
+
+    It remembers the words it has met, so one encoder should serve many texts.
+    """
     encoder = StreamingEncoder(model)
     stretches = _Remembered(lambda x: model.coded(encoder.feed(x) + encoder.finish()), most_remembered)
     marked = lambda x: b"".join(map(stretches.__getitem__, model.stretches.findall(x)))
     words = _Remembered(lambda x: marked(SPACE + x), most_remembered)
-    for text in texts:
+
+    def encoded(text: str | None) -> np.ndarray | None:
         if text is None:
-            yield None
-        elif not text:
-            yield np.empty(0, np.int32)
-        elif "  " in text or text[0] == " " or SPACE in text:
-            yield np.frombuffer(marked(SPACE + text.replace(" ", SPACE)), np.int32)
-        else:  # no piece crosses the end of a word before a single space
-            yield np.frombuffer(b"".join(map(words.__getitem__, text.split(" "))), np.int32)
+            return None
+        if not text:
+            return np.empty(0, np.int32)
+        if "  " in text or text[0] == " " or SPACE in text:
+            return np.frombuffer(marked(SPACE + text.replace(" ", SPACE)), np.int32)
+        # No piece crosses the end of a word before a single space.
+        return np.frombuffer(b"".join(map(words.__getitem__, text.split(" "))), np.int32)
+
+    return encoded
 
 
 def decode_ids(model: PieceModel, ids: Iterable[int] | None) -> str | None:
@@ -246,8 +252,9 @@ def encode(text: str, model_path: str | None = None) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoded = text_encoder(model)
         for texts in batches:
-            yield pd.Series(list(encode_texts(model, texts)), dtype=object)
+            yield pd.Series([encoded(text) for text in texts], dtype=object)
 
     return ids(F.col(text))
 

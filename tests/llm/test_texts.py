@@ -171,7 +171,7 @@ def test_pieces_are_those_of_the_model_and_decode_again():
     rng = random.Random(4)
     texts = ["", " ", "  a", "日本語 한국어 🎉", "ab" * 3000, " " * 70, "def f(x):\n        return x + 1\n"]
     texts += ["".join(rng.choices(" ab.,_-e\nt1éñ", k=rng.randint(1, 200))) for _ in range(300)]
-    for text, ids in zip(texts, pieces.encode_texts(model, texts)):
+    for text, ids in zip(texts, map(pieces.text_encoder(model), texts)):
         assert ids.tolist() == plain.encode(text)
         assert pieces.decode_ids(model, ids.tolist()) == text
     encoder = pieces.StreamingEncoder(model)
