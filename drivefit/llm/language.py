@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivefit.llm.batches import small_text_batches
+from drivefit.llm.mixing import share_out
 
 BUCKETS = 1 << 15
 # ASCII as the model sees it: small letters, everything else a space.
@@ -76,11 +77,22 @@ class LanguageModel:
     @classmethod
     def train(cls, docs: DataFrame, text_column: str = "text", lang_column: str = "lang", key_column: str = "doc_id",
               max_docs: int = 20_000) -> LanguageModel:
-        """Learn from the labelled documents, or from a sample of about `max_docs` of them drawn by a hash of their keys."""
+        """Learn from the labelled documents, or from a sample of about `max_docs` of them.
+
+        The sample is drawn by a hash of the keys in each language.  Languages
+        share it equally, and what a rare one can't fill goes to the others,
+        so every labelled language is learned however large the rest is.
+        """
         small_text_batches()
         labelled = docs.where(F.col(lang_column).isNotNull())
-        share = min(1.0, max_docs / max(1, labelled.count()))
-        drawn = labelled.where(F.pmod(F.xxhash64(key_column), F.lit(1_000_000)) < share * 1_000_000)
+        drawn_by = F.xxhash64(key_column)
+        held = labelled.groupBy(lang_column).agg(F.count(F.lit(1)).alias("n"), F.min(drawn_by).alias("first")).collect()
+        parts = share_out([r["n"] for r in held], [1] * len(held), max_docs, 1)
+        # The lowest hash of a language is always drawn, so that none is left out when there are very many.
+        limits = [(r[lang_column], max(r["first"], min((1 << 63) - 1, int(part / r["n"] * (1 << 64)) - (1 << 63))))
+                  for r, part in zip(held, parts)]
+        drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(limits, "_lang string, _limit long")),
+                              (F.col(lang_column) == F.col("_lang")) & (drawn_by <= F.col("_limit")), "left_semi")
         counts = (drawn.select(lang_column, text_column).mapInArrow(_training_counts, "lang string, bucket long, n long")
                   .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
         langs = sorted(counts["lang"].unique())

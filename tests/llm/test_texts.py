@@ -150,6 +150,15 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert language.label_text(model, "12 + 3", 12.0) == ("und", 0.0, [])
 
 
+def test_a_rare_language_is_learned_from_a_large_corpus(spark):
+    # Two languages made up for the test: one has nearly all documents, the other a script of its own.
+    docs = _docs(spark, ["some plain words"] * 5000 + ["λίγα απλά λόγια"] * 3, lang=lambda k: "common" if k < 5000 else "rare")
+    for max_docs in (1, 100):
+        model = language.LanguageModel.train(docs, max_docs=max_docs)
+        assert model.langs == ["common", "rare"]
+        assert language.label_text(model, "απλά λόγια", 12.0)[:2] == ("rare", 1.0)
+
+
 def test_viterbi_finds_the_best_labels():
     import itertools
 
