@@ -10,14 +10,15 @@ from drivefit.llm.scratch import Scratch
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose language is one of those that the labelled documents teach.
+    """Keep the documents whose languages are among those that the labelled documents teach.
 
     Documents without a letter go, as do those of which less than a quarter is
-    in a script that any learned language uses.
+    in words that any learned language could use.  How many languages share a
+    document doesn't matter.
     """
     model = language.LanguageModel.train(docs)
     found = docs.withColumn("_found", language.detect(model, "text"))
-    return found.where("_found.lang <> 'und' AND _found.score >= 0.25").select(docs.columns)
+    return found.where("_found.lang <> 'und' AND _found.known >= 0.25").select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

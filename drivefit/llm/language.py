@@ -173,21 +173,38 @@ def label_text(model: LanguageModel, text: str | None, penalty: float) -> tuple[
     return model.langs[best], float(evidence / letters.sum()), spans
 
 
+def known_share(model: LanguageModel, text: str | None) -> float:
+    """Share of a text's letters that are in words which some learned language could use, 0 to 1."""
+    if not text or not model.langs or not HAS_LETTER.search(text):
+        return 0.0
+    data = FOLDED[np.frombuffer(text.encode(), np.uint8)]
+    starts, ends = _words(data)
+    letters = ends - starts
+    seen = np.bitwise_or.reduceat(SCRIPTS[data], starts)
+    known = np.zeros(len(starts), bool)
+    for used in np.unique(model.scripts):
+        known |= (seen & ~used) == 0
+    return float(letters[known].sum() / letters.sum())
+
+
 def detect(model: LanguageModel, text: str, penalty: float = 12.0) -> Column:
-    """Struct of `lang`, `score` and `spans` of a text column.
+    """Struct of `lang`, `score`, `spans` and `known` of a text column.
 
     Every word is scored in the languages that use its script, and the best
     sequence of labels, at a cost of `penalty` for each change of language,
     cuts the text into `spans` (`start`, `end`, `lang`; code points, end
     exclusive).  `lang` is the label of most letters and `score` their share,
-    0 to 1, without letters of scripts that no learned language uses.  A text
-    that is null or has no letter is `und` with score 0 and no spans.
+    0 to 1, without letters of scripts that no learned language uses.  `known`
+    is the share of letters in words that any learned language could use,
+    whichever label they got.  A text that is null or has no letter is `und`
+    with score 0, no spans and nothing known.
     """
     small_text_batches()
     shared = model
 
-    @F.pandas_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>")
+    @F.pandas_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>, known double")
     def labelled(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([label_text(shared, t, penalty) for t in texts], columns=["lang", "score", "spans"])
+        return pd.DataFrame([(*label_text(shared, t, penalty), known_share(shared, t)) for t in texts],
+                            columns=["lang", "score", "spans", "known"])
 
     return labelled(F.col(text))

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from drivefit.llm import language, lines, mixing, pieces, pii, quality, sharding, simhash
 
 DOCS = "doc_id long, text string, lang string, source string, position long, size long, shard string"
@@ -159,6 +160,20 @@ def test_a_rare_language_is_learned_from_a_large_corpus(spark):
         assert language.label_text(model, "απλά λόγια", 12.0)[:2] == ("rare", 1.0)
 
 
+def test_the_pipeline_keeps_texts_in_many_languages(spark):
+    # Words made up for the test: six languages with words of their own, and a manual in all of them.
+    words = ["bakodu femi", "zyxwv qrst", "hjkl ghgh", "ooee aaii", "pnpn mtmt", "cucu vlvl"]
+    manual = "\n".join(f"{w} " * 20 for w in words)
+    texts = [f"{w} " * 30 for w in words] + [manual, "これは日本語の文章です", "12 + 3"]
+    docs = _docs(spark, texts, lang=lambda k: f"l{k}" if k < 6 else None)
+    score = language.label_text(language.LanguageModel.train(docs), manual, 12.0)[1]
+    assert score < 0.25
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(7))
+    one = corpus_pipeline.known_language(spark, docs.where("doc_id IN (0, 6, 7)"), "")
+    assert sorted(r["doc_id"] for r in one.collect()) == [0, 6]
+
+
 def test_viterbi_finds_the_best_labels():
     import itertools
 
