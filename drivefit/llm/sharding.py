@@ -9,52 +9,57 @@ from drivefit.llm.positions import with_positions
 from drivefit.llm.scratch import Scratch
 
 
+def exchanges(rows: dict[tuple[int, int], int], shards: int, capacity: int) -> list[tuple[int, int, int, float, float]]:
+    """Which links leave overfull shards, so that as many rows go as have come in.
+
+    `rows` has the linked rows by shard and size class (the logarithm of the
+    link's size).  Small links leave first, and only for shards with room for a
+    whole one.  Returns shard, size class, new shard, and the stretch of 0 to 1
+    in which the random number of a leaving link falls.
+    """
+    load = [sum(n for (at, _), n in rows.items() if at == shard) for shard in range(shards)]
+    leaving = []
+    for (shard, size_class), n in sorted(rows.items(), key=lambda item: (item[0][1], item[0][0])):
+        gone = 0
+        for other in range(shards):
+            some = min(load[shard] - capacity, n - gone, capacity - load[other])
+            if some >= max(2 << size_class, capacity // 100):
+                leaving.append((shard, size_class, other, gone / n, (gone + some) / n))
+                gone += some
+                load[shard] -= some
+                load[other] += some
+    return leaving
+
+
 def propagate_labels(members: DataFrame, shards: int, capacity: int, rounds: int, scratch: Scratch) -> DataFrame:
-    """Move linked rows towards the shard where most of their links are, while that shard has room.
+    """Move linked rows to the shard where most of their links are.
 
     `members` holds `id`, `link` (rows with the same link are neighbours) and
     `shard`.  In each round every link names the shard that holds most of it,
-    and its rows elsewhere ask to move there.  A shard grants as many moves as
-    its free places allow, large links first and the rest in a random order; a
-    link that doesn't fit is cut by its rows.  Full shards are named no more and
-    keep the links they hold most of, so a link larger than a shard fills one
-    after another.
+    full or not, and its rows elsewhere move there.  For the rows that enter a
+    full shard others leave it, as whole links (see `exchanges`).  A link larger
+    than a shard stays in one piece here.  Ends when no link is split and no
+    exchange is left to make.
     Returns the same columns.
     """
     for turn in range(rounds):
-        full = [r["shard"] for r in members.groupBy("shard").count().collect() if r["count"] >= 0.99 * capacity]
-        held = scratch.store(members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows")))
-        most = held.where(~F.col("shard").isin(full)).groupBy("link").agg(
-            F.max(F.struct("rows", F.xxhash64("link", "shard"), "shard")).alias("most"), F.sum("rows").alias("size"))
-        settled = F.col("most").isNull() | F.col("shard").isin(full) & (F.col("rows") > F.col("most.rows"))
-        # Joined from storage, a link with very many rows can be split over tasks.
-        homes = scratch.store(held.join(most, "link", "left").select(
-            "link", "shard", F.when(settled, F.col("shard")).otherwise(F.col("most.shard")).alias("home"),
-            (F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(16)) - 16 * F.floor(F.log2(F.coalesce("size", "rows")))).alias("_turn")))
-        asked = members.join(homes, ["link", "shard"])
-        wishes = asked.groupBy("shard", "home", "_turn").agg(F.count(F.lit(1)).alias("rows")).collect()
-        load = [0] * shards
-        for wish in wishes:
-            load[wish["shard"]] += wish["rows"]
-        moving = sorted((w for w in wishes if w["shard"] != w["home"]), key=lambda w: (w["_turn"], w["shard"], w["home"]))
-        moved = [0] * len(moving)
-        for _ in range(50):  # a move frees places, so those that wait are asked again
-            before = sum(moved)
-            for k, wish in enumerate(moving):
-                rows = max(0, min(wish["rows"] - moved[k], capacity - load[wish["home"]]))
-                moved[k] += rows
-                load[wish["home"]] += rows
-                load[wish["shard"]] -= rows
-            if sum(moved) == before:
-                break
-        granted = [(w["shard"], w["home"], w["_turn"], n / w["rows"]) for w, n in zip(moving, moved) if n]
-        if not granted:
+        held = members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("rows"))
+        homes = scratch.store(held.groupBy("link").agg(
+            F.max(F.struct("rows", F.xxhash64("link", "shard"), "shard"))["shard"].alias("home"),
+            F.floor(F.log2(F.sum("rows"))).cast("int").alias("size_class"), F.sum("rows").alias("size"),
+            (F.count(F.lit(1)) > 1).alias("split")))
+        loads = homes.groupBy("home", "size_class").agg(F.sum("size").alias("rows"), F.max("split").alias("split")).collect()
+        leaving = exchanges({(r["home"], r["size_class"]): r["rows"] for r in loads}, shards, capacity)
+        if not leaving and not any(r["split"] for r in loads):
             break
-        quotas = members.sparkSession.createDataFrame(granted, "shard int, home int, _turn long, _share double")
-        luck = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
-        members = scratch.store(
-            asked.join(F.broadcast(quotas), ["shard", "home", "_turn"], "left")
-            .select("id", "link", F.when(luck < F.col("_share"), F.col("home")).otherwise(F.col("shard")).alias("shard")))
+        plan = members.sparkSession.createDataFrame(leaving, "home int, size_class int, _other int, _from double, _upto double")
+        luck = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+        # Stored before the join, so that a link with very many rows can be split over tasks.
+        named = scratch.store(
+            homes.withColumn("_luck", luck).join(F.broadcast(plan).alias("p"), (homes["home"] == F.col("p.home"))
+                & (homes["size_class"] == F.col("p.size_class")) & (F.col("_luck") >= F.col("_from")) & (F.col("_luck") < F.col("_upto")), "left")
+            .select("link", F.coalesce("_other", homes["home"]).alias("shard")))
+        members = scratch.store(members.select("id", "link").join(named, "link"))
     return members
 
 
@@ -67,8 +72,7 @@ def balanced_shards(docs: DataFrame, id_column: str = "doc_id", text_column: str
     `propagate_labels`).  At last the documents, in the order of their shard
     and link, are cut into stretches of equal length.  Unlinked documents
     come last in each shard, so the cuts fall among them where they can and
-    split at most one link each.  They also make the room in which linked ones
-    move; where nearly all documents are linked, more links stay split.
+    split at most one link each, also where all documents are linked.
 
     Returns one row per row of `docs`: the id, `size` (UTF-8 bytes and 1),
     `text_crc32`, `shard` and `slot` (0, 1, 2, ... in the shard).  A null text

@@ -124,6 +124,17 @@ def test_equal_texts_share_a_shard_and_shards_are_even(spark):
     assert sum(len(shards) > 1 for shards in where.values()) <= 8
 
 
+def test_copies_meet_when_every_document_has_some(spark):
+    for texts in ([f"pair {k // 2}" for k in range(40000)], ["everywhere" if k % 3 == 0 else f"pair {k // 6} {k % 3}" for k in range(12000)]):
+        where = {}
+        rows = sharding.balanced_shards(_docs(spark, texts)).collect()
+        for r in rows:
+            where.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+        assert set(Counter(r["shard"] for r in rows).values()) == {len(texts) // 8}
+        assert len(where.pop("everywhere", ())) <= 4
+        assert sum(len(shards) > 1 for shards in where.values()) <= 7
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Addresses and numbers here are made up for the test.
     texts = ["a@b.example x+y@c.example.org_d@e.f", "1.2.3.4.5 256.1.1.1 007.0.0.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
