@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,30 @@ PATTERNS = {
 KINDS = (*PATTERNS, "secret")
 # Other strings that may identify someone: long runs of letters and digits with at least one digit.
 CANDIDATE = r"(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{12,}+"
+# Words of a gazetteer that tell names and addresses.
+TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme"
+GIVEN_NAMES = ("Anna|Carlos|Carmen|David|Elizabeth|Emma|Hans|James|Jean|John|José|Juan|Jürgen|Klaus|Laura|Lucía|Luis|"
+               "Maria|María|Marie|Mary|Michael|Patricia|Paul|Peter|Pierre|Robert|Sarah|Sophie|Thomas|William")
+CAPITALIZED = r"\p{Lu}\p{Ll}++"
+NAME = rf"(?:(?:{TITLES})\.?\x20{CAPITALIZED}|(?:{GIVEN_NAMES})\x20{CAPITALIZED})(?:\x20{CAPITALIZED})?+"
+ADDRESS = (rf"(?:[0-9]{{1,5}}+\x20(?:{CAPITALIZED}\x20){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive)(?!\p{{L}})"
+           r"|\p{Lu}\p{Ll}{1,30}?(?:straße|strasse|weg|platz|gasse|allee)\x20[0-9]{1,4}+"
+           rf"|(?:Calle|Avenida|Plaza|Rue|Via)\x20(?:(?:de|del|la|las|los|du|des)\x20){{0,2}}{CAPITALIZED},?\x20[0-9]{{1,4}}+)")
+# Strings that CANDIDATE misses: names, addresses, what follows "password:", and short or grouped strings with a digit.
+LOOSE = (rf"(?=[\p{{Lu}}0-9])(?<![\p{{L}}0-9])(?:{NAME}|{ADDRESS})"
+         r"|(?<=[=:][\x20\"']{0,2})(?<=(?i:password|passwort|contraseña|secret)\x20?[=:]\x20?[\"']?)[^\s\"',;]{4,}+"
+         r"|(?<![0-9A-Za-z])(?=[A-Za-z]*+[0-9])[0-9A-Za-z]{2,}+(?:[\x20-](?:(?=[A-Z]*+[0-9])[0-9A-Z]++|[A-Z]{4})(?![0-9A-Za-z]))*+")
+# Social security number, IBAN in groups, passport number.
+NUMBER_SHAPES = r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:[\x20-][0-9A-Z]{4}){2,7}(?:[\x20-][0-9A-Z]{1,3})?|[A-Z][0-9A-Z]{7,8})$"
 AROUND = 24
 # Words that announce a secret or an account, and words that announce a harmless number.
 PRIVATE_WORDS = ("account", "apikey", "auth", "iban", "key", "passport", "password", "secret", "ssn", "token")
 PUBLIC_WORDS = ("build", "doi", "isbn", "issn", "license", "order", "page", "release", "sha", "version")
 
 
+Labelers = Callable[[Column], dict[str, Column]]
+
+
 def _found(text: Column, pattern: str) -> Column:
     """Matches of a pattern as structs of `start`, `end` (code points, end exclusive) and `value`, in order."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -64,7 +83,7 @@ def _only_if(condition: Column, spans: Column) -> Column:
 
 
 def scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per document: its id, an array of spans for each fixed pattern, and `candidates` with the words before them."""
+    """Per document: its id, an array of spans for each fixed pattern, and `candidates` and `loose` ones with the words before them."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     has_digit = text.rlike("[0-9]")
     needs = {"email": F.contains(text, F.lit("@")), "ip": has_digit, "card": has_digit, "phone": F.contains(text, F.lit("+"))}
@@ -73,7 +92,9 @@ def scan(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     before = lambda s: F.substring(text, F.greatest(s["start"] - AROUND, F.lit(0)) + 1, F.least(s["start"], F.lit(AROUND)))
     candidates = F.transform(_only_if(has_digit, _found(text, CANDIDATE)), lambda s: F.struct(
         s["start"], s["end"], s["value"], F.lower(before(s)).alias("before")))
-    return docs.select(F.col(id_column).alias("id"), *base, candidates.alias("candidates"))
+    loose = F.transform(F.filter(_found(text, LOOSE), lambda s: F.length(s["value"]) >= 6), lambda s: F.struct(
+        s["start"], s["end"], s["value"], F.lower(before(s)).alias("before")))
+    return docs.select(F.col(id_column).alias("id"), *base, candidates.alias("candidates"), loose.alias("loose"))
 
 
 def votes(span: Column) -> dict[str, Column]:
@@ -91,6 +112,27 @@ def votes(span: Column) -> dict[str, Column]:
     }
 
 
+def _announced(before: Column, words: tuple[str, ...]) -> Column:
+    return before.rlike(rf"(?:^|[^a-z])(?:{'|'.join(words)})(?:\x20(?:number|no|nr|is))?[^a-z0-9]*$")
+
+
+def loose_votes(span: Column) -> dict[str, Column]:
+    """The labelers of short strings, grouped ones, names and addresses; see `votes`."""
+    value, before = span["value"], span["before"]
+    yes, no, none = F.lit(1), F.lit(0), F.lit(-1)
+    named = value.rlike(f"^(?:{NAME}|{ADDRESS})$")
+    return {
+        "pattern": F.when(named | value.rlike(NUMBER_SHAPES), yes).otherwise(no),
+        "gazetteer": F.when(_announced(before, PUBLIC_WORDS), no).when(named | _announced(before, PRIVATE_WORDS), yes).otherwise(no),
+        "context": F.when(before.rlike("[=:][\\x20\"']*$"), yes).when(named, none).otherwise(no),
+    }
+
+
+def loose_features(span: Column) -> dict[str, Column]:
+    """What the classifier of the loose candidates sees."""
+    return {name: vote for name, vote in loose_votes(span).items()} | {"length": F.least(F.length(span["value"]) / 4, F.lit(12)).cast("int")}
+
+
 def estimate_labels(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Expectation-maximisation over vote patterns and their counts: the probability that a span with each is private.
 
@@ -131,7 +173,7 @@ def features(span: Column) -> dict[str, Column]:
     }
 
 
-def train_classifier(spans: DataFrame) -> tuple[float, dict[tuple[str, int], float]]:
+def train_classifier(spans: DataFrame, votes: Labelers = votes, features: Labelers = features) -> tuple[float, dict[tuple[str, int], float]]:
     """Naive Bayes over `features`, fitted to the estimated labels of all candidates; returns bias and weights.
 
     `spans` has one candidate in each row, in column `span`.  What comes to the
@@ -163,14 +205,18 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     labelers that look at the string, at words known to announce it and at its
     surroundings vote on every candidate, their reliabilities are estimated
     from how they agree, and the classifier learns from the resulting labels.
+    Short or grouped strings, names and addresses have labelers and a classifier
+    of their own.
     A candidate inside one of the other spans is left out.  Positions are code
     points, ends exclusive.  A null text counts as an empty one.
     """
     scratch = Scratch(docs.sparkSession)
     scanned = scratch.store(scan(docs, id_column, text_column))
-    bias, weights = train_classifier(scanned.select(F.explode("candidates").alias("span")))
+    strict = train_classifier(scanned.select(F.explode("candidates").alias("span")))
+    loose = train_classifier(scanned.select(F.explode("loose").alias("span")), loose_votes, loose_features)
 
-    def score(span: Column) -> Column:
+    def score(span: Column, model: tuple[float, dict[tuple[str, int], float]], features: Labelers) -> Column:
+        bias, weights = model
         total = F.lit(bias)
         for name, value in features(span).items():
             known = [(v, w) for (feature, v), w in sorted(weights.items()) if feature == name]
@@ -182,8 +228,10 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     typed = lambda kind, spans: F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
     base = F.concat(*[typed(kind, F.col(kind)) for kind in PATTERNS])
-    free = lambda s: ~F.exists("_base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter("candidates", lambda s: (score(s) > 0) & free(s))
+    free = lambda s, spans: ~F.exists(spans, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    added = F.concat(
+        F.filter("candidates", lambda s: (score(s, strict, features) > 0) & free(s, "_base")),
+        F.filter("loose", lambda s: (score(s, loose, loose_features) > 0) & free(s, "_base") & free(s, "candidates")))
     return scanned.withColumn("_base", base).select(
         F.col("id").alias(id_column), F.sort_array(F.concat("_base", typed("secret", added))).alias("spans"))
 

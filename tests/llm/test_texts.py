@@ -162,6 +162,18 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert language.label_text(model, "12 + 3", 12.0) == ("und", 0.0, [])
 
 
+def test_short_and_grouped_personal_data_is_found(spark):
+    # Names, numbers and passwords here are made up for the test.
+    private = {"ssn: ": "123-45-6789", "passport number: ": "C01X00T47", "IBAN: ": "DE00 1234 5678 9012 3456 00",
+               "password: ": "hunter22", "Ask ": "Mrs Example", "He lives at ": "12 Sample Street"}
+    texts = [f"{before}{value}, as they said" for before, value in private.items()] * 3
+    texts += [f"On 2024-05-{k:02} we sold 123456 of them on page 100{k:03}" for k in range(10, 30)] * 3
+    got = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+           for r in pii.personal_data(_docs(spark, texts)).collect()}
+    assert [got[k] for k in range(6)] == [[value] for value in private.values()]
+    assert not any(got[k] for k in range(18, len(texts)))
+
+
 def test_a_rare_language_is_learned_from_a_large_corpus(spark):
     # Two languages made up for the test: one has nearly all documents, the other a script of its own.
     docs = _docs(spark, ["some plain words"] * 5000 + ["λίγα απλά λόγια"] * 3, lang=lambda k: "common" if k < 5000 else "rare")
