@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivefit.llm import embeddings, language, lines, mixing, pieces, pii, quality, sharding, simhash
+from drivefit.llm import embeddings, language, lines, mixing, passages, pieces, pii, quality, sharding, simhash
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +74,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["kind"] != "secret")
     return found.select("doc_id", *[count(kind) for kind in pii.PATTERNS], F.sha2(pii.listed(fixed), 256).alias("base_sha256"),
                         pii.listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, how many are in passages that an earlier document holds, and the hash of the others."""
+    found = passages.drop_repeats(_documents(spark, root).select("doc_id", "text"))
+    return found.select("doc_id", "_passages.n_words", "_passages.n_removed", F.sha2("_passages.text", 256).alias("kept_sha256"))
