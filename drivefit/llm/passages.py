@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drivefit.llm.words import window_hashes, word_hashes
+from drivefit.llm.words import pieces, window_hashes, word_hashes
 
 # What a row of packed keys is for.  In each part they are read in this order.
 HELD, ASKED, HELD_AGAIN = 0, 1, 2
 PACKED = "part int, role int, ids binary, ends binary, keys binary"
 MATCHED = "id long, role int, key long"
 # Keys a task gathers before it sends them on, so that each part gets long arrays even when there are very many parts.
-GATHERED = 1 << 21
+GATHERED = 1 << 20
 
 
 class _Sender:
@@ -140,6 +140,13 @@ class _Texts:
         return np.isin(mixed(hashes, self.row[:len(hashes)]), mixed(keys, np.repeat(np.arange(len(lengths)), lengths)))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same documents, a few megabytes of text at a time."""
+    for batch in batches:
+        for at, upto in pieces(batch.column(1)):
+            yield batch.slice(at, upto - at)
+
+
 def _once(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once in its document, documents in order."""
     order = np.lexsort((keys, ids))
@@ -153,7 +160,7 @@ def _anchors(window: int, block: int, parts: int):
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = _Sender(parts, np.uint32)
-        for batch in batches:
+        for batch in _small(batches):
             texts = _Texts(batch.column(0), batch.column(1))
             hashes, whole = texts.windows(block)
             whole &= (texts.place + texts.left)[:len(hashes)] >= window
@@ -172,7 +179,7 @@ def _extensions(window: int, block: int, parts: int):
 
     def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = _Sender(parts, np.uint64)
-        for batch in batches:
+        for batch in _small(batches):
             texts = _Texts(batch.column(0), batch.column(1))
             blocks, _ = texts.windows(block)
             hashes, whole = texts.windows(window)
@@ -214,12 +221,12 @@ def _without(window: int):
 
 
 def _keys_by_document(matched: DataFrame, roles: dict[str, int]) -> DataFrame:
-    return matched.groupBy("id").agg(
+    return matched.groupBy(F.col("id").alias("_own")).agg(
         *[F.collect_list(F.when(F.col("role") == role, F.col("key"))).alias(name) for name, role in roles.items()])
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 13,
-                 part_bytes: int = 16 << 20) -> DataFrame:
+                 part_bytes: int = 64 << 20) -> DataFrame:
     """The documents with `_passages`, a struct of `text`, `n_words` and `n_removed`.
 
     A word goes if it lies in `window` consecutive words of its document that
@@ -240,15 +247,15 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     An empty table gives no rows.
     """
     block = (window + 1) // 2
-    own = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
+    own = F.coalesce(docs[id_column].cast("long"), F.lit((1 << 63) - 1))
     texts = docs.select(own.alias("id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
-    anchors = _exchange(texts.mapInArrow(_anchors(window, block, parts), PACKED), np.uint32)
-    around = texts.join(_keys_by_document(anchors, {"held": HELD_AGAIN, "asked": ASKED}), "id").select("id", "text", "held", "asked")
-    repeats = _exchange(around.mapInArrow(_extensions(window, block, parts), PACKED), np.uint64)
-    found = _keys_by_document(repeats, {"_repeated": ASKED}).withColumnRenamed("id", "_own")
-    return (
-        docs.withColumn("_own", own).join(found, "_own", "left")
-        .withColumn("_passages", _without(window)(F.col(text_column), F.col("_repeated")))
-        .select(*[docs[name] for name in docs.columns], "_passages"))
+    anchors = _keys_by_document(
+        _exchange(texts.mapInArrow(_anchors(window, block, parts), PACKED), np.uint32), {"_held": HELD_AGAIN, "_asked": ASKED})
+    # Both joins deal out the documents in the same way, so that Spark can do it once for both.
+    around = docs.join(anchors, own == anchors["_own"]).select(own.alias("id"), docs[text_column].alias("text"), "_held", "_asked")
+    repeats = _keys_by_document(
+        _exchange(around.mapInArrow(_extensions(window, block, parts), PACKED), np.uint64), {"_repeated": ASKED})
+    return docs.join(repeats, own == repeats["_own"], "left").select(
+        *[docs[name] for name in docs.columns], _without(window)(docs[text_column], F.col("_repeated")).alias("_passages"))

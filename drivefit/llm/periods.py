@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from drivefit.llm.words import window_hashes, word_hashes
+from drivefit.llm.words import pieces, window_hashes, word_hashes
 
 Run = tuple[int, int, int]  # first word, number of words, period
 
@@ -117,14 +117,16 @@ def collapse_runs(text: str, min_words: int = 24, min_copies: int = 3) -> Column
     @F.pandas_udf(f"runs array<{run}>, strongest {run}, text string")
     def collapsed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            words, ends = word_hashes(pa.array(texts, pa.large_string(), from_pandas=True))
-            rows, at = [], 0
-            for value, upto, worth in zip(texts, ends.tolist(), _may_have_runs(words, ends, matched)):
-                runs = periodic_runs(words[at:upto], min_words, min_copies) if worth else []
-                best = max(runs, key=lambda r: (Fraction(r[1], r[2]), -r[0], -r[2])) if runs else None
-                named = [dict(zip(("start", "length", "period"), r)) for r in (*runs, *([best] if best else []))]
-                rows.append((named[:len(runs)], named[-1] if named else None, _collapsed(value or "", runs)))
-                at = upto
+            column, rows = pa.array(texts, pa.large_string(), from_pandas=True), []
+            for first, last in pieces(column):
+                words, ends = word_hashes(column[first:last])
+                at = 0
+                for value, upto, worth in zip(texts[first:last], ends.tolist(), _may_have_runs(words, ends, matched)):
+                    runs = periodic_runs(words[at:upto], min_words, min_copies) if worth else []
+                    best = max(runs, key=lambda r: (Fraction(r[1], r[2]), -r[0], -r[2])) if runs else None
+                    named = [dict(zip(("start", "length", "period"), r)) for r in (*runs, *([best] if best else []))]
+                    rows.append((named[:len(runs)], named[-1] if named else None, _collapsed(value or "", runs)))
+                    at = upto
             yield pd.DataFrame(rows, columns=["runs", "strongest", "text"])
 
     return collapsed(F.col(text))

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 IN_WORD = np.ones(256, bool)
 IN_WORD[[32, 9, 10, 11, 12, 13]] = False
 SLICE = 1 << 21
 
 
+def pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of an array of strings that hold about `SLICE` bytes each, or one longer text."""
+    ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), np.int64))
+    at = 0
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE, side="right")))
+        yield at, upto
+        at = upto
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
