@@ -111,9 +111,9 @@ def _matches(kind: type):
     return matches
 
 
-def _exchange(packed: DataFrame, kind: type) -> DataFrame:
-    """Bring equal keys together and return, by document, the keys that match."""
-    return packed.repartition("part").sortWithinPartitions("part", "role").mapInArrow(_matches(kind), MATCHED)
+def _exchange(packed: DataFrame, parts: int, kind: type) -> DataFrame:
+    """Bring equal keys together, each part in a task of its own, and return by document the keys that match."""
+    return packed.repartitionById(parts, F.col("part")).sortWithinPartitions("part", "role").mapInArrow(_matches(kind), MATCHED)
 
 
 class _Texts:
@@ -252,10 +252,10 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // part_bytes
     anchors = _keys_by_document(
-        _exchange(texts.mapInArrow(_anchors(window, block, parts), PACKED), np.uint32), {"_held": HELD_AGAIN, "_asked": ASKED})
+        _exchange(texts.mapInArrow(_anchors(window, block, parts), PACKED), parts, np.uint32), {"_held": HELD_AGAIN, "_asked": ASKED})
     # Both joins deal out the documents in the same way, so that Spark can do it once for both.
     around = docs.join(anchors, own == anchors["_own"]).select(own.alias("id"), docs[text_column].alias("text"), "_held", "_asked")
     repeats = _keys_by_document(
-        _exchange(around.mapInArrow(_extensions(window, block, parts), PACKED), np.uint64), {"_repeated": ASKED})
+        _exchange(around.mapInArrow(_extensions(window, block, parts), PACKED), parts, np.uint64), {"_repeated": ASKED})
     return docs.join(repeats, own == repeats["_own"], "left").select(
         *[docs[name] for name in docs.columns], _without(window)(docs[text_column], F.col("_repeated")).alias("_passages"))
