@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +27,12 @@ def flattened_batch(fleet: Fleet, table: str) -> DataFrame:
 
 
 def load_all(fleet: Fleet, store: TableStore, count: bool = True) -> list[UpsertResult]:
-    """Create the stored tables if absent and upsert all four flattened batches.
+    """Upsert all four flattened batches in one commit, so a stored load is whole or absent.
 
-    Each table is committed on its own; loading twice equals loading once, and
-    a run stopped part-way and started again ends with the same tables.  With
-    `count`, batch and stored row counts are measured for the report.
+    Loading twice equals loading once.  With `count`, batch and stored row
+    counts are measured for the report.
     """
-    store.create_tables()
-    batches = {table: flattened_batch(fleet, table) for table in STORED_TABLES}
-    # The four tables are independent: their jobs run side by side and each commits on its own.
-    with ThreadPoolExecutor(max_workers=len(batches)) as pool:
-        futures = [pool.submit(store.upsert, table, batch, count=count) for table, batch in batches.items()]
-        return [f.result() for f in futures]
+    return store.load({table: flattened_batch(fleet, table) for table in STORED_TABLES}, count=count)
 
 
 def load_report(spark: SparkSession, results: list[UpsertResult]) -> DataFrame:

@@ -84,32 +84,31 @@ def test_unknown_instance_fails(spark):
         bad.collect()
 
 
-def test_upsert_writes_only_the_batch_and_compaction_keeps_rows(spark):
+def test_versions_survive_reopening_and_stay_readable(spark):
     root = tempfile.mkdtemp(prefix="store-test-")
-    store = TableStore(spark, root, max_segments=3)
-    store.create_tables()
-    expected = {}
-    batches = [
-        [("a", "1"), ("b", "1")],
-        [("b", "2"), ("c", "1"), ("c", "2")],
-        [("a", "3")],
-        [("d", "1"), ("b", "4")],
-        [("d", "2")],
-    ]
+    store = TableStore(spark, root)
+    expected, states = {}, []
+    batches = [[("a", "1"), ("b", "1")], [("b", "2"), ("c", "1"), ("c", "2")], [("a", "3")]]
     for number, rows in enumerate(batches):
-        store.upsert("scenes", with_sequence(_scenes(spark, rows).coalesce(1)), "test", number, count=False)
-        for token, name in rows:
-            expected[token] = name
-        assert {r.token: r.name for r in store.read("scenes").collect()} == expected
-        (_, base_path), segments = store.layout("scenes")
-        if segments:
-            # A segment holds the batch's own tokens, one row each, nothing else.
-            newest = spark.read.parquet(segments[-1][1])
-            assert sorted(r.token for r in newest.collect()) == sorted({t for t, _ in rows})
-        assert len(segments) < 3
-    # The third batch reached the segment limit and folded everything into a base.
-    assert store.layout("scenes")[0][1] is not None
+        result = store.upsert("scenes", with_sequence(_scenes(spark, rows).coalesce(1)), "test", number)
+        expected |= dict(rows)
+        states.append((result.version, dict(expected)))
+        assert (result.batch_rows, result.stored_rows) == (len(rows), len(expected))
     reopened = TableStore(spark, root)
+    assert reopened.last_batch("test") == 2 and reopened.last_batch("other") == -1
+    assert reopened.versions() == store.versions()
+    for number, (version, rows) in enumerate(states):
+        assert reopened.commit_of("test", number) == version
+        assert {r.token: r.name for r in reopened.read("scenes", at=version).collect()} == rows
     assert {r.token: r.name for r in reopened.read("scenes").collect()} == expected
-    assert reopened.layout("scenes") == store.layout("scenes")
-    assert reopened.last_batch("scenes", "test") == len(batches) - 1
+
+
+def test_a_load_is_stored_whole_or_not_at_all(spark, store):
+    samples = spark.createDataFrame([(None, "a", 1, "", "")], "token STRING, scene_token STRING, timestamp BIGINT, prev STRING, next STRING")
+    with pytest.raises(Exception, match="null token"):
+        store.load({"scenes": with_sequence(_scenes(spark, [("a", "1")])), "samples": with_sequence(samples)})
+    assert store.read("scenes").count() == 0 and store.versions() == {}
+    store.load({"scenes": with_sequence(_scenes(spark, [("a", "1"), ("b", "1")]))})
+    gone = spark.createDataFrame([("a",)], "token STRING")
+    store.load({"scenes": with_sequence(_scenes(spark, [("c", "1")]))}, withdrawn={"scenes": gone})
+    assert sorted(r.token for r in store.read("scenes").collect()) == ["b", "c"]
