@@ -10,12 +10,15 @@ Files are ordered by path, rows by index within a file.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from drivefit.schemas import RAW_SCHEMAS
+from drivefit.sources.json_arrays import read_json_arrays
 
 POSITION_COLUMNS = ("_src_file", "_src_row")
 
@@ -45,6 +48,17 @@ def check_schema(actual: StructType, declared: StructType, table: str) -> None:
         raise SchemaMismatch(f"table {table}: " + "; ".join(problems))
 
 
+def check_part_files(spark: SparkSession, path: str, declared: StructType, table: str) -> None:
+    """Fail when any of a table's Parquet files lacks a declared column or has it with another type.
+
+    Spark reads the footer of each file in a task; several files are checked at a time.
+    """
+    files = [unquote(name) for name in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for found in pool.map(lambda name: spark.read.parquet(name).schema, files):
+            check_schema(found, declared, table)
+
+
 def read_raw(
     spark: SparkSession,
     path: str,
@@ -56,26 +70,23 @@ def read_raw(
     """Read one raw table with its declared columns plus the file-order position columns.
 
     Tables are always read with the declared schema, which spares Spark a
-    schema-discovery pass.  With `strict`, Parquet footers are first checked
-    against the declared schema and a missing or retyped column fails the
-    read (otherwise a missing column would silently read as nulls).  JSON is
-    read in FAILFAST mode, as JSON Lines or, with `fmt="json_array"`, as one
-    array per file.
+    schema-discovery pass.  With `strict`, the schema of every Parquet file is
+    first checked against the declared one and a missing or retyped column
+    fails the read (otherwise a missing column would silently read as nulls).
+    Malformed JSON fails; it is read as JSON Lines or, with
+    `fmt="json_array"`, as arrays of objects.
     """
     declared = schema or RAW_SCHEMAS[table]
     names = [f.name for f in declared.fields]
+    if fmt == "json_array":
+        return read_json_arrays(spark, path, declared)
     if fmt == "parquet":
         if strict:
-            check_schema(spark.read.parquet(path).schema, declared, table)
+            check_part_files(spark, path, declared, table)
         reader = spark.read.schema(declared).parquet(path)
         row: Column = F.col("_metadata.row_index")
-    elif fmt in ("json", "json_array"):
-        reader = (
-            spark.read.schema(declared)
-            .option("mode", "FAILFAST")
-            .option("multiLine", fmt == "json_array")
-            .json(path)
-        )
+    elif fmt == "json":
+        reader = spark.read.schema(declared).option("mode", "FAILFAST").json(path)
         # Splits of one file get increasing partition ids in offset order, so the
         # generated id grows with the position inside a file.
         row = F.monotonically_increasing_id()

@@ -58,3 +58,13 @@ def test_strict_read_rejects_missing_or_retyped_columns(spark):
     ).write.parquet(os.path.join(folder, "retyped"))
     with pytest.raises(SchemaMismatch, match="column channel is int"):
         read_raw(spark, os.path.join(folder, "retyped"), "sensor", strict=True)
+
+
+def test_strict_read_checks_every_part_file(spark, data_dir):
+    folder = _folder()
+    scenes = spark.read.parquet(os.path.join(data_dir, "sf0.001", "scene.parquet"))
+    scenes.limit(5).write.parquet(os.path.join(folder, "scene"))
+    assert read_raw(spark, os.path.join(folder, "scene"), "scene", strict=True).count() == 5
+    scenes.limit(5).drop("nbr_samples").write.mode("append").parquet(os.path.join(folder, "scene"))
+    with pytest.raises(SchemaMismatch, match="missing column nbr_samples"):
+        read_raw(spark, os.path.join(folder, "scene"), "scene", strict=True)
