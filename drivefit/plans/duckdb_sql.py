@@ -548,3 +548,19 @@ SELECT scene_token, coalesce(steps, 0) AS visited_samples,
        CASE WHEN back > 0 THEN path[back] END AS loop_start, CASE WHEN back > 0 THEN steps - back + 1 ELSE 0 END AS loop_samples
 FROM found"""
 BY_QUERY["sample_chain_loops"] = SAMPLE_CHAIN_LOOPS
+
+BROKEN_REFERENCES = f"""WITH {CUR_SAMPLE},
+kf AS (SELECT * FROM (SELECT *, row_number() OVER () AS _pos FROM sample_data) WHERE is_key_frame
+       QUALIFY row_number() OVER (PARTITION BY token ORDER BY _pos DESC) = 1),
+ann AS (SELECT * FROM {_latest('sample_annotation')})
+SELECT 'sample_data' AS table_name, token, 'unknown_sample' AS fault, sample_token AS missing_token FROM kf
+WHERE NOT EXISTS (FROM cur_sample m WHERE m.token = kf.sample_token)
+UNION ALL
+SELECT 'sample_annotation', token, 'unknown_sample', sample_token FROM ann WHERE NOT EXISTS (FROM cur_sample m WHERE m.token = ann.sample_token)
+UNION ALL
+SELECT 'sample_data', kf.token, 'unknown_calibration', CASE WHEN c.token IS NULL THEN kf.calibrated_sensor_token ELSE c.sensor_token END
+FROM kf LEFT JOIN calibrated_sensor c ON c.token = kf.calibrated_sensor_token LEFT JOIN sensor s ON s.token = c.sensor_token WHERE s.token IS NULL
+UNION ALL
+SELECT 'sample_annotation', ann.token, 'unknown_object', CASE WHEN o.token IS NULL THEN ann.instance_token ELSE o.category_token END
+FROM ann LEFT JOIN object_instance o ON o.token = ann.instance_token LEFT JOIN category c ON c.token = o.category_token WHERE c.token IS NULL"""
+BY_QUERY["quarantine_load"] = BROKEN_REFERENCES

@@ -12,6 +12,11 @@ from drivefit.plans.tables import Fleet
 from drivefit.sources.store import TableStore, UpsertResult
 
 
+REPORT_TABLE = "scene_report"
+REPORT_SCHEMA = (
+    "position BIGINT, scene_token STRING, d1_sensor_coverage DOUBLE, d2_frame_completeness DOUBLE, d3_timestamp_alignment DOUBLE, "
+    "d4_annotation_validity DOUBLE, d5_scene_diversity DOUBLE, drs_score DOUBLE, scene_name STRING, description STRING, readiness_band STRING"
+)
 STORED_TABLES = ("scenes", "samples", "sensor_data", "annotations")
 
 
@@ -50,18 +55,18 @@ def stored_annotation_flags(annotations: DataFrame) -> DataFrame:
     )
 
 
-def stored_dimensions(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Unrounded D1-D5 from the stored tables (already one row per token, already flattened)."""
-    sensor_data = store.read("sensor_data").where(F.col("is_key_frame"))
-    annotations = stored_annotation_flags(store.read("annotations"))
+def stored_dimensions(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG, at: int | None = None) -> DataFrame:
+    """Unrounded D1-D5 from the stored tables (already one row per token, already flattened), as after commit `at`."""
+    sensor_data = store.read("sensor_data", at=at).where(F.col("is_key_frame"))
+    annotations = stored_annotation_flags(store.read("annotations", at=at))
     return scores.unrounded_dimensions(
-        sensor_data, store.read("samples"), store.read("scenes"), annotations, config
+        sensor_data, store.read("samples", at=at), store.read("scenes", at=at), annotations, config
     )
 
 
-def score_store(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rounded scores of every stored scene (unsorted)."""
-    return scores.drs(stored_dimensions(store, config), config)
+def score_store(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG, at: int | None = None) -> DataFrame:
+    """Rounded scores of every stored scene (unsorted), as after commit `at`."""
+    return scores.drs(stored_dimensions(store, config, at), config)
 
 
 def readiness_run(fleet: Fleet, store: TableStore) -> DataFrame:
@@ -70,17 +75,26 @@ def readiness_run(fleet: Fleet, store: TableStore) -> DataFrame:
     return score_store(store, fleet.config)
 
 
-def refresh_report(store: TableStore, out_path: str, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Score the stored tables once and write the report table behind every report view.
+def refresh_report(store: TableStore, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score the stored tables once and store the table behind every report view.
 
-    The leaderboard, breakdown, lookup, overview and annotation views are
-    projections of the written table, so views never rescore.
+    The views of `drivefit.plans.views` read the stored table, so they never
+    score anything again.
     """
-    spark = store.spark
-    scored = score_store(store, config)
     labels = store.read("scenes").select(
         F.col("token").alias("scene_token"), F.col("name").alias("scene_name"), "description"
     )
-    table = reports.report_table(scored.join(labels, "scene_token", "left"), config)
-    table.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    store.write(REPORT_TABLE, reports.report_table(score_store(store, config).join(labels, "scene_token", "left"), config))
+    return stored_report(store)
+
+
+def stored_report(store: TableStore) -> DataFrame:
+    """The report table as it was last refreshed."""
+    return store.read(REPORT_TABLE, REPORT_SCHEMA)
+
+
+def dataset_report(fleet: Fleet, store: TableStore) -> DataFrame:
+    """Load a dataset, score everything stored, and return the leaderboard from the stored report."""
+    load_all(fleet, store, count=False)
+    return refresh_report(store, fleet.config).select(
+        "position", "scene_token", "scene_name", "description", "drs_score", "readiness_band")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.operators import audits, chains, checks, flatten, reports, scores, tracks
 from drivefit.operators import fleet as fleet_ops
-from drivefit.plans import jobs, scoring
+from drivefit.plans import deliveries, jobs, quarantine, scoring
 from drivefit.plans.tables import Fleet, with_deliveries
 from drivefit.schemas import RAW_TABLES
 from drivefit.session import work_folder
@@ -363,58 +363,83 @@ def flatten_annotations(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- storing and whole jobs --------------------------------------------------------------
 
-def _new_store(spark: SparkSession, prefix: str) -> TableStore:
-    return fresh_store(spark, work_folder(spark), prefix)
+def _store(spark: SparkSession, location: str | None, prefix: str) -> TableStore:
+    """The store at `location`, with what earlier runs left there, or a new one in the work folder."""
+    return TableStore(spark, location) if location else fresh_store(spark, work_folder(spark), prefix)
 
 
-def _upsert_query(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _upsert_query(spark: SparkSession, root: str, table: str, store_location: str | None) -> DataFrame:
     f = Fleet(spark, root, strict=True)
-    store = _new_store(spark, f"upsert-{table}")
-    store.create_tables()
+    store = _store(spark, store_location, f"upsert-{table}")
     result = store.upsert(table, jobs.flattened_batch(f, table))
     LOG.info("upserted %s: %d batch rows, %d stored rows (version %d)",
              table, result.batch_rows, result.stored_rows, result.version)
     return store.read(table)
 
 
-def upsert_scenes(spark: SparkSession, root: str) -> DataFrame:
+def upsert_scenes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored scenes after inserting or replacing the raw scene rows by token."""
-    return _upsert_query(spark, root, "scenes")
+    return _upsert_query(spark, root, "scenes", store)
 
 
-def upsert_samples(spark: SparkSession, root: str) -> DataFrame:
+def upsert_samples(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored samples after inserting or replacing the raw sample rows by token."""
-    return _upsert_query(spark, root, "samples")
+    return _upsert_query(spark, root, "samples", store)
 
 
-def upsert_sensor_data(spark: SparkSession, root: str) -> DataFrame:
+def upsert_sensor_data(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored key-frame sensor records after inserting or replacing by token."""
-    return _upsert_query(spark, root, "sensor_data")
+    return _upsert_query(spark, root, "sensor_data", store)
 
 
-def upsert_annotations(spark: SparkSession, root: str) -> DataFrame:
+def upsert_annotations(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Stored annotations after inserting or replacing by token."""
-    return _upsert_query(spark, root, "annotations")
+    return _upsert_query(spark, root, "annotations", store)
 
 
-def load_all(spark: SparkSession, root: str) -> DataFrame:
+def load_all(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load all four stored tables idempotently; batch and stored row counts per table."""
     f = Fleet(spark, root, strict=True)
-    return jobs.load_report(spark, jobs.load_all(f, _new_store(spark, "load")))
+    return jobs.load_report(spark, jobs.load_all(f, _store(spark, store, "load")))
 
 
-def readiness_run(spark: SparkSession, root: str) -> DataFrame:
+def readiness_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Whole batch job: read, flatten, store idempotently and score every stored scene."""
     f = Fleet(spark, root, strict=True)
-    return jobs.readiness_run(f, _new_store(spark, "run"))
+    return jobs.readiness_run(f, _store(spark, store, "run"))
 
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the stored tables, score once, and write the report table behind every view."""
     f = Fleet(spark, root, strict=True)
-    store = _new_store(spark, "dashboard")
-    jobs.load_all(f, store, count=False)
-    return jobs.refresh_report(store, f"{store.root}/report", f.config)
+    target = _store(spark, store, "dashboard")
+    jobs.load_all(f, target, count=False)
+    return jobs.refresh_report(target, f.config)
+
+
+def dataset_report(spark: SparkSession, root: str, version: str = "v1.0-mini", store: str | None = None) -> DataFrame:
+    """Whole job on a published dataset, JSON arrays in `<root>/<version>`: store it, score it, and return the written report."""
+    return jobs.dataset_report(Fleet.published(spark, root, version), _store(spark, store, "dataset"))
+
+
+def quarantine_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load all tables but set aside sensor records and annotations with broken references; one row per fault."""
+    return quarantine.quarantine_load(Fleet(spark, root, strict=True), _store(spark, store, "quarantine"))
+
+
+def scene_score_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Scores of every scene after the first load and after each later delivery, to show what a re-export changed."""
+    return deliveries.score_history(spark, root, _store(spark, store, "history"))
+
+
+def reexport_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each later delivery changed in the stored tables: new and altered rows, with the columns that differ."""
+    return deliveries.reexport_changes(spark, root)
+
+
+def withdraw_delivery(spark: SparkSession, root: str, load_no: int = 3, store: str | None = None) -> DataFrame:
+    """Take one delivery back out of the stored tables, later ones staying, and show how each scene's score changes."""
+    return deliveries.withdraw_delivery(spark, root, _store(spark, store, "withdraw"), load_no)
 
 
 def sample_chain_walk(spark: SparkSession, root: str) -> DataFrame:

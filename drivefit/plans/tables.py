@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -25,13 +25,26 @@ DELIVERIES = {
 }
 
 
+# Names under which raw tables are published, where they differ.
+PUBLISHED = {"scene_sample": "sample", "object_instance": "instance"}
+
+
+def later_deliveries(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Rows of a raw table that came after the first load, with the `load_no` of their delivery."""
+    schema = StructType([*RAW_SCHEMAS[table].fields, StructField("load_no", LongType())])
+    return read_raw(spark, table_path(root, DELIVERIES[table]), table, schema=schema)
+
+
 def with_deliveries(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A raw table followed by its later deliveries in order of `load_no`; the order is in the position columns."""
-    path = table_path(root, DELIVERIES[table])
-    later = read_raw(spark, path, table, schema=StructType([*RAW_SCHEMAS[table].fields, StructField("load_no", LongType())]))
     first = read_raw(spark, table_path(root, table), table).withColumn("load_no", F.lit(0).cast("long"))
     place = F.concat(F.lpad(F.col("load_no").cast("string"), 19, "0"), F.lit(" "), F.col("_src_file"))
-    return first.unionByName(later).withColumn("_src_file", place).drop("load_no")
+    return first.unionByName(later_deliveries(spark, root, table)).withColumn("_src_file", place).drop("load_no")
+
+
+def load_number() -> Column:
+    """Of rows of `with_deliveries`: the delivery they came with, 0 for the first load."""
+    return F.substring("_src_file", 1, 19).cast("long")
 
 
 class Fleet:
@@ -69,6 +82,24 @@ class Fleet:
         """A fleet over raw tables already loaded as DataFrames carrying `_src_file` and `_src_row`."""
         return cls(spark, "", config=config, frames=frames)
 
+    @classmethod
+    def published(cls, spark: SparkSession, root: str, version: str, config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
+        """A fleet over a dataset in its published form: JSON arrays in `<root>/<version>/<table>.json`, files or folders."""
+        paths = {table: f"{root}/{version}/{PUBLISHED.get(table, table)}.json" for table in RAW_SCHEMAS}
+        return cls(spark, root, fmt="json_array", config=config, paths=paths)
+
+    @classmethod
+    def with_deliveries(cls, spark: SparkSession, root: str, config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
+        """A fleet over the first load of a folder and all later deliveries."""
+        frames = {t: with_deliveries(spark, root, t) if t in DELIVERIES else read_raw(spark, table_path(root, t), t) for t in RAW_SCHEMAS}
+        return cls.from_frames(spark, frames, config)
+
+    @classmethod
+    def delivery(cls, spark: SparkSession, root: str, number: int, config: ReadinessConfig = DEFAULT_CONFIG) -> "Fleet":
+        """A fleet over a single delivery, 0 being the first load."""
+        frames = {t: later_deliveries(spark, root, t).where(F.col("load_no") == number).drop("load_no") for t in DELIVERIES if number}
+        return cls(spark, root, config=config, frames=frames)
+
     def path(self, table: str) -> str:
         return self.paths.get(table) or table_path(self.root, table, self.fmt if self.fmt == "parquet" else "json")
 
