@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.functions.scalar import count_true, us_to_ms
 from drivefit.operators.checks import roll_up_to_scene, sample_spreads
+from drivefit.operators.in_time import with_neighbours
 from drivefit.session import work_folder
 
 
@@ -303,3 +304,26 @@ def median_offset_sync(key_frames: DataFrame) -> DataFrame:
         "token", "sample_token", "channel", offset_ms.alias("offset_ms"),
         (offset_ms - F.col("_median_ms")).alias("corrected_ms"),
     )
+
+
+def sweep_sync(records: DataFrame, sample_scene: DataFrame, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For each camera record between key frames, the lidar record of its scene that is nearest in time, and their offset.
+
+    `records` are current sensor records of every kind with channel and
+    modality.  Of equally near lidar records the earlier one is taken, then the
+    one with the smallest token.
+    """
+    placed = records.join(sample_scene, "sample_token").where("channel IS NOT NULL")
+    lidar = placed.where("modality = 'lidar'").groupBy("scene_token", "timestamp").agg(F.min("token").alias("token")).select(
+        "scene_token", "timestamp", F.lit(False).alias("sweep"), "token", F.lit(None).cast("string").alias("channel"))
+    sweeps = placed.where("modality = 'camera' AND NOT is_key_frame").select(
+        "scene_token", "timestamp", F.lit(True).alias("sweep"), "token", "channel")
+    mark = F.when(~F.col("sweep"), F.struct("timestamp", "token"))
+    # At the same instant the lidar comes first, so it counts as the one before.
+    found = with_neighbours(lidar.unionByName(sweeps), "scene_token", "timestamp", ["timestamp", "sweep", "token"], mark).where("sweep")
+    gap = lambda side: F.abs(F.col(side)["timestamp"] - F.col("timestamp"))
+    nearest = F.when(gap("after") < F.coalesce(gap("before"), F.lit((1 << 63) - 1)), F.col("after")).otherwise(F.col("before"))
+    offset = us_to_ms(F.col("timestamp") - F.col("_lidar.timestamp"))
+    return found.withColumn("_lidar", nearest).select(
+        "token", "scene_token", "channel", F.col("_lidar.token").alias("lidar_token"), offset.alias("offset_ms"),
+        (F.abs(offset) <= F.lit(float(config.sync_threshold_ms))).alias("within_threshold"))

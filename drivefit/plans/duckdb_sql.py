@@ -564,3 +564,37 @@ UNION ALL
 SELECT 'sample_annotation', ann.token, 'unknown_object', CASE WHEN o.token IS NULL THEN ann.instance_token ELSE o.category_token END
 FROM ann LEFT JOIN object_instance o ON o.token = ann.instance_token LEFT JOIN category c ON c.token = o.category_token WHERE c.token IS NULL"""
 BY_QUERY["quarantine_load"] = BROKEN_REFERENCES
+
+NEAREST_LIDAR = f"""WITH {CUR_SAMPLE}, {CUR_SENSOR_RECORDS},
+records AS (SELECT d.token, d.timestamp, d.is_key_frame, m.scene_token, s.channel, s.modality FROM cur_sd d
+            JOIN cur_sample m ON m.token = d.sample_token JOIN calibrated_sensor c ON c.token = d.calibrated_sensor_token
+            JOIN sensor s ON s.token = c.sensor_token),
+pairs AS (SELECT r.token, r.scene_token, r.channel, l.token AS lidar_token, r.timestamp - l.timestamp AS gap
+          FROM records r LEFT JOIN records l ON l.scene_token = r.scene_token AND l.modality = 'lidar'
+          WHERE r.modality = 'camera' AND r.is_key_frame = false
+          QUALIFY row_number() OVER (PARTITION BY r.token ORDER BY abs(r.timestamp - l.timestamp), l.timestamp, l.token) = 1)
+SELECT token, scene_token, channel, lidar_token, CAST(gap AS DOUBLE) / 1000 AS offset_ms, abs(CAST(gap AS DOUBLE) / 1000) <= 60 FROM pairs"""
+BY_QUERY["sweep_sync"] = NEAREST_LIDAR
+
+SPREADS_BY_LEVEL = "WITH " + ",\n".join([CUR_SCENE, CUR_SAMPLE, KEY_FRAMES, ANNOTATIONS, CL_SPREAD]) + """,
+placed AS (SELECT m.token AS sample_token, l.level, l.token FROM cur_sample m LEFT JOIN cur_scene s ON s.token = m.scene_token,
+       LATERAL (VALUES ('scene', m.scene_token), ('log', s.log_token), ('fleet', '')) l(level, token) WHERE l.token IS NOT NULL),
+channels AS (SELECT a.level, a.token, count(DISTINCT k.channel) AS n FROM placed a JOIN kf k USING (sample_token) GROUP BY ALL),
+categories AS (SELECT a.level, a.token, count(DISTINCT n.category_name) AS n FROM placed a JOIN ann n USING (sample_token) GROUP BY ALL),
+spreads AS (SELECT level, token, list(spread_us) AS spreads FROM placed JOIN cl_spread USING (sample_token) GROUP BY ALL)
+SELECT level, token, count(*), coalesce(any_value(c.n), 0), coalesce(any_value(g.n), 0), any_value(s.spreads)
+FROM placed LEFT JOIN channels c USING (level, token) LEFT JOIN categories g USING (level, token) LEFT JOIN spreads s USING (level, token)
+GROUP BY level, token"""
+
+ALL_REPAIRS = f"""WITH cur_scene AS {_delivered('scene', 'reload_scene')}, cur_sample AS {_delivered('scene_sample', 'reload_sample')},
+ends AS (SELECT scene_token, count(*) AS n, count(DISTINCT timestamp) = count(*) AS certain,
+                arg_min(token, timestamp) AS first, arg_max(token, timestamp) AS last FROM cur_sample GROUP BY scene_token),
+links AS (SELECT m.token, m.prev, m.next, e.certain, coalesce(lag(m.token) OVER w, '') AS before, coalesce(lead(m.token) OVER w, '') AS after
+          FROM cur_sample m JOIN ends e USING (scene_token) WINDOW w AS (PARTITION BY m.scene_token ORDER BY m.timestamp)),
+headed AS (SELECT s.*, e.* FROM cur_scene s JOIN ends e ON e.scene_token = s.token)
+SELECT 'scene_sample', token, 'prev', prev, before FROM links WHERE certain AND prev IS DISTINCT FROM before
+UNION ALL SELECT 'scene_sample', token, 'next', next, after FROM links WHERE certain AND next IS DISTINCT FROM after
+UNION ALL SELECT 'scene', token, 'nbr_samples', CAST(nbr_samples AS VARCHAR), CAST(n AS VARCHAR) FROM headed WHERE nbr_samples IS DISTINCT FROM n
+UNION ALL SELECT 'scene', token, 'first_sample_token', first_sample_token, first FROM headed WHERE certain AND first_sample_token IS DISTINCT FROM first
+UNION ALL SELECT 'scene', token, 'last_sample_token', last_sample_token, last FROM headed WHERE certain AND last_sample_token IS DISTINCT FROM last"""
+BY_QUERY["repair_export"] = ALL_REPAIRS

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
-from drivefit.operators import audits, chains, checks, flatten, reports, scores, tracks
+from drivefit.operators import audits, chains, checks, flatten, levels, reports, scores, tracks
 from drivefit.operators import fleet as fleet_ops
-from drivefit.plans import deliveries, jobs, quarantine, scoring
+from drivefit.plans import deliveries, export, jobs, quarantine, scoring
 from drivefit.plans.tables import Fleet, with_deliveries
 from drivefit.schemas import RAW_TABLES
 from drivefit.session import work_folder
@@ -316,6 +317,19 @@ def log_sync_drift(spark: SparkSession, root: str) -> DataFrame:
     return fleet_ops.log_sync_drift(f.key_frames, f.samples, f.scenes)
 
 
+def sweep_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera record between key frames: the nearest lidar record in time and their offset, to tell which sweeps can be fused."""
+    f = _fleet(spark, root)
+    records = f.current("sample_data").select("token", "sample_token", "calibrated_sensor_token", "timestamp", "is_key_frame")
+    return fleet_ops.sweep_sync(flatten.attach_channels(records, f.raw("calibrated_sensor"), f.raw("sensor")), f.sample_scene, f.config)
+
+
+def quality_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Per scene, drive log and fleet: channels and object categories covered, and quantiles of the camera-lidar spread."""
+    f = _fleet(spark, root)
+    return levels.quality_by_level(f.key_frames, f.annotations, f.samples, f.scenes, f.raw("sensor"), f.raw("category"), f.config)
+
+
 def object_track_evidence(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked object and scene: how long its boxes go without any lidar or radar point."""
     f = _fleet(spark, root)
@@ -442,6 +456,20 @@ def withdraw_delivery(spark: SparkSession, root: str, load_no: int = 3, store: s
     return deliveries.withdraw_delivery(spark, root, _store(spark, store, "withdraw"), load_no)
 
 
+def _new_folder(spark: SparkSession, prefix: str) -> str:
+    return f"{work_folder(spark)}/{prefix}-{uuid4().hex[:12]}"
+
+
+def ready_scenes_export(spark: SparkSession, root: str, out: str | None = None, version: str = "v1.0-mini", min_score: float = 76.0) -> DataFrame:
+    """Write the scenes ready for training, with everything they refer to, as a published dataset; one row per exported row."""
+    return export.export_ready_scenes(_fleet(spark, root), out or _new_folder(spark, "ready"), version, min_score)
+
+
+def repair_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mend looped or cut sample chains, wrong ends and counts after all deliveries, write the tables, and list every change."""
+    return export.export_repaired(spark, root, out or _new_folder(spark, "repaired"))
+
+
 def sample_chain_walk(spark: SparkSession, root: str) -> DataFrame:
     """Per scene: follow the sample chain from the first sample and check it reaches the declared last one."""
     work_folder(spark)

@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 # The `row`-th text in the stretch of a file that starts at byte `start`.  `part` tells whether it is a whole
 # object (0) or one that the stretch's end cuts: its end (2) or what stands before that (1).
 CUT = "file string, start long, row long, text string, part int"
-CLOSES_ARRAY = r"^\s*(\[\s*)?\]\s*$"
 SPACE = " \t\r\n"
 
 
@@ -27,6 +26,11 @@ class MalformedJson(ValueError):
     """A file isn't one complete JSON array of objects."""
 
 
+def _closes(text: str) -> Column:
+    """Whether this is what stands after the last object of an array, or an empty array."""
+    return F.regexp_like(text, F.lit(r"^\s*(\[\s*)?\]\s*$"))
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The text between closing braces, and whether it has an odd number of quotation marks that aren't escaped."""
     text = spark.read.option("lineSep", "}").text(path)
@@ -43,7 +47,7 @@ def _inside_string(pieces: DataFrame, files: int, path: str) -> set[tuple[str, i
     the scan.  Fails if a file doesn't end as an array does.
     """
     stretches = pieces.withColumn("row", F.monotonically_increasing_id()).groupBy("file", "start").agg(
-        F.count_if("odd").alias("odd"), F.max_by(F.regexp_like("value", F.lit(CLOSES_ARRAY)), "row").alias("closed")
+        F.count_if("odd").alias("odd"), F.max_by(_closes("value"), "row").alias("closed")
     ).sort("file", "start").collect()
     inside, found = False, set()
     for k, stretch in enumerate(stretches):
@@ -100,12 +104,14 @@ def _across_stretches(cut: DataFrame) -> DataFrame:
 
 
 def _object_text() -> Column:
-    """The JSON object of a piece, which must follow the array's opening bracket or a comma."""
+    """The JSON object of a piece, which must follow the array's opening bracket or a comma; null for the array's end."""
     sign = F.when((F.col("start") == 0) & (F.col("row") == 0), "[").otherwise(",")
     text = F.ltrim(F.col("text"), F.lit(SPACE))
     body = F.ltrim(F.substr(text, F.lit(2)), F.lit(SPACE))
     fault = F.concat("file", F.lit(": no array of objects near "), F.substring("text", 1, 80))
-    return F.when(text.startswith(sign) & body.startswith("{"), F.concat(body, F.lit("}"))).otherwise(F.raise_error(fault))
+    # The end is named here too, since Spark may look at the object before it leaves the end out.
+    return F.when(_closes("text"), None).when(text.startswith(sign) & body.startswith("{"), F.concat(body, F.lit("}"))).otherwise(
+        F.raise_error(fault))
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -122,7 +128,7 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     whole = cut.where("part = 0").drop("part")
     if inside:
         whole = whole.unionByName(_across_stretches(cut))
-    objects = whole.where(~F.regexp_like("text", F.lit(CLOSES_ARRAY)))
+    objects = whole.where(~_closes("text"))
     parsed = F.from_json(_object_text(), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
     # An object takes more than a byte, so its place in the stretch never reaches the start of the next one.
     return objects.select(parsed.alias("_object"), F.col("file").alias("_src_file"), (F.col("start") + F.col("row")).alias("_src_row")).select(
