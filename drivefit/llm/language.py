@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,21 +16,51 @@ from drivefit.llm.mixing import share_out
 BUCKETS = 1 << 15
 # ASCII as the model sees it: small letters, everything else a space.
 FOLDED = np.array([c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256)], np.uint8)
-HAS_LETTER = re.compile(r"[^\W\d_]")
 SLICE = 1 << 20
 
+# Scripts by their ranges of code points, in steps of 64.  Ranges of one script share a row.
+SCRIPTS = (
+    ("Latin", (0x0040, 0x007F), (0x00C0, 0x024F), (0x1E00, 0x1EFF)), ("Greek", (0x0340, 0x03FF), (0x1F00, 0x1FFF)),
+    ("Cyrillic", (0x0400, 0x053F)), ("Armenian", (0x0540, 0x057F)), ("Hebrew", (0x05C0, 0x05FF)), ("Arabic", (0x0600, 0x06FF), (0x0740, 0x077F)),
+    ("Devanagari", (0x0900, 0x097F)), ("Bengali", (0x0980, 0x09FF)), ("Gurmukhi", (0x0A00, 0x0A7F)), ("Gujarati", (0x0A80, 0x0AFF)),
+    ("Oriya", (0x0B00, 0x0B7F)), ("Tamil", (0x0B80, 0x0BFF)), ("Telugu", (0x0C00, 0x0C7F)), ("Kannada", (0x0C80, 0x0CFF)),
+    ("Malayalam", (0x0D00, 0x0D7F)), ("Sinhala", (0x0D80, 0x0DFF)), ("Thai", (0x0E00, 0x0E7F)), ("Lao", (0x0E80, 0x0EFF)),
+    ("Tibetan", (0x0F00, 0x0FFF)), ("Myanmar", (0x1000, 0x107F)), ("Georgian", (0x1080, 0x10FF)), ("Ethiopic", (0x1200, 0x13BF)),
+    ("Khmer", (0x1780, 0x17FF)), ("Kana", (0x3040, 0x30FF)), ("Han", (0x3400, 0x9FFF)), ("Hangul", (0x1100, 0x11FF), (0xAC00, 0xD7FF)),
+)
+# Signs and punctuation between the scripts, which tell nothing.
+SIGNS = ((0x0000, 0x003F), (0x0080, 0x00BF), (0x0280, 0x033F), (0x0580, 0x05BF), (0x2000, 0x303F), (0xD800, 0xFFFF))
+SCRIPT_BITS = 32
+
+
+def _block_bits() -> np.ndarray:
+    """For every 64 code points up to 0xFFFF the bit of their script; all scripts without a row share the last bit."""
+    bits = np.full(1024, 1 << len(SCRIPTS), np.uint32)
+    for k, (_, *ranges) in enumerate(SCRIPTS):
+        for first, last in ranges:
+            bits[first >> 6:(last >> 6) + 1] = 1 << k
+    for first, last in SIGNS:
+        bits[first >> 6:(last >> 6) + 1] = 0
+    return bits
+
+
+BLOCK_BITS = _block_bits()
+# By the first byte of a character of one or two bytes in UTF-8.
+LEAD_BITS = np.array([BLOCK_BITS[1] if 97 <= c <= 122 else BLOCK_BITS[c & 31] if 0xC2 <= c <= 0xDF else 0 for c in range(256)], np.uint32)
+
 
-def _scripts() -> np.ndarray:
-    """A bit for the script that the first byte of a UTF-8 character points to; 0 for bytes that tell nothing."""
-    bits = np.zeros(256, np.uint16)
-    # First and last lead byte: Latin (ASCII and beyond), Greek, Cyrillic, Hebrew, Arabic, South Asian, Kana and Han, Hangul.
-    ranges = [(97, 122), (0xC3, 0xC9), (0xCD, 0xCF), (0xD0, 0xD4), (0xD6, 0xD7), (0xD8, 0xDB), (0xE0, 0xE0), (0xE3, 0xE9), (0xEA, 0xED)]
-    for k, (first, last) in enumerate(ranges):
-        bits[first:last + 1] = 1 << max(0, k - 1)
+def _script_bits(data: np.ndarray) -> np.ndarray:
+    """At the first byte of every letter in folded text the bit of its script, elsewhere 0."""
+    bits = LEAD_BITS[data]
+    long = np.flatnonzero((data >> 4) == 0xE)
+    if len(long):
+        following = data[np.minimum(long + 1, len(data) - 1)]
+        bits[long] = BLOCK_BITS[(data[long] & 15).astype(np.int64) << 6 | following & 63]
     return bits
 
 
-SCRIPTS = _scripts()
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -54,14 +83,14 @@ def _training_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             data = FOLDED[np.frombuffer((text.as_py() or "").encode(), np.uint8)]
-            counts = totals.setdefault(lang, np.zeros(BUCKETS + 16, np.int64))
+            counts = totals.setdefault(lang, np.zeros(BUCKETS + SCRIPT_BITS, np.int64))
             for at in range(0, len(data), SLICE):
                 part = data[at:at + SLICE]
                 counts[:BUCKETS] += np.bincount(_grams(part)[part != 32], minlength=BUCKETS)
                 starts, _ = _words(part)
                 if len(starts):
-                    seen = np.bitwise_or.reduceat(SCRIPTS[part], starts)
-                    counts[BUCKETS:] += (seen[:, None] >> np.arange(16) & 1).sum(axis=0, dtype=np.int64)
+                    seen = np.bitwise_or.reduceat(_script_bits(part), starts)
+                    counts[BUCKETS:] += (seen[:, None] >> np.arange(SCRIPT_BITS, dtype=np.uint32) & 1).sum(axis=0, dtype=np.int64)
     for lang, counts in totals.items():
         held = np.flatnonzero(counts)
         names = pa.array([lang] * len(held), pa.string())
@@ -96,15 +125,15 @@ class LanguageModel:
         counts = (drawn.select(lang_column, text_column).mapInArrow(_training_counts, "lang string, bucket long, n long")
                   .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
         langs = sorted(counts["lang"].unique())
-        table = np.zeros((BUCKETS + 16, len(langs)))
+        table = np.zeros((BUCKETS + SCRIPT_BITS, len(langs)))
         table[counts["bucket"], np.searchsorted(langs, counts["lang"])] = counts["n"]
         if not langs:
-            return cls([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.uint16))
+            return cls([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.uint32))
         grams, scripts = table[:BUCKETS] + 0.5, table[BUCKETS:]
         weights = np.log(grams / grams.sum(axis=0))
         uses = scripts > 0.001 * scripts.sum(axis=0)
         return cls(langs, (weights - weights.mean(axis=1, keepdims=True)).astype(np.float32),
-                   (uses * (1 << np.arange(16))[:, None]).sum(axis=0).astype(np.uint16))
+                   (uses * (1 << np.arange(SCRIPT_BITS, dtype=np.uint32))[:, None]).sum(axis=0).astype(np.uint32))
 
     def word_scores(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and score by language of every word of folded text.
@@ -122,7 +151,7 @@ class LanguageModel:
             each = self.weights[_grams(part)]
             each[part == 32] = 0
             own = starts[at:upto] - first
-            seen = np.bitwise_or.reduceat(SCRIPTS[part], own)
+            seen = np.bitwise_or.reduceat(_script_bits(part), own)
             fits = (seen[:, None] & ~self.scripts[None, :]) == 0
             sums = np.where(fits, np.add.reduceat(each, own, axis=0), np.float32(-50))
             scores[at:upto] = np.where(fits.any(axis=1, keepdims=True), sums, 0)
@@ -154,7 +183,7 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 def label_text(model: LanguageModel, text: str | None, penalty: float) -> tuple[str, float, list[dict]]:
     """Language, score and spans of one text; see `detect`."""
-    if not text or not model.langs or not HAS_LETTER.search(text):
+    if not text or not model.langs or not _has_letter(text):
         return "und", 0.0, []
     raw = np.frombuffer(text.encode(), np.uint8)
     starts, ends, scores = model.word_scores(FOLDED[raw])
@@ -175,12 +204,12 @@ def label_text(model: LanguageModel, text: str | None, penalty: float) -> tuple[
 
 def known_share(model: LanguageModel, text: str | None) -> float:
     """Share of a text's letters that are in words which some learned language could use, 0 to 1."""
-    if not text or not model.langs or not HAS_LETTER.search(text):
+    if not text or not model.langs or not _has_letter(text):
         return 0.0
     data = FOLDED[np.frombuffer(text.encode(), np.uint8)]
     starts, ends = _words(data)
     letters = ends - starts
-    seen = np.bitwise_or.reduceat(SCRIPTS[data], starts)
+    seen = np.bitwise_or.reduceat(_script_bits(data), starts)
     known = np.zeros(len(starts), bool)
     for used in np.unique(model.scripts):
         known |= (seen & ~used) == 0

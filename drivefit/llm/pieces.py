@@ -64,7 +64,9 @@ class PieceModel:
         inner = set("".join(bodies))
         alone = "".join(c for c in "\n\t\r" if c not in inner)
         split_letters = all(body.isalpha() or not any(map(str.isalpha, body)) for body in bodies)
-        rest = rf"[^\W\d_]+|(?:[^\w{SPACE}{alone}]+|[\d_]+)+" if split_letters else rf"[^{SPACE}{alone}]+"
+        # Regular expressions take signs such as ² for letters; where pieces join them to others, they go with the rest.
+        signs = "".join(c for c in sorted(inner) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+        rest = rf"[^\W\d_{signs}]+|(?:[^\w{SPACE}{alone}]+|[\d_{signs}]+)+" if split_letters else rf"[^{SPACE}{alone}]+"
         return (f"[{alone}]|" if alone else "") + f"{SPACE}*(?:{rest})|{SPACE}+"
 
     def _halves(self, piece: str) -> tuple[str, str]:

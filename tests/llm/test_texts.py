@@ -162,6 +162,22 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert language.label_text(model, "12 + 3", 12.0) == ("und", 0.0, [])
 
 
+def test_scripts_decide_what_a_model_can_know(spark):
+    # Sentences made up for the test.
+    known = {"de": "das ist ein kurzer satz über häuser", "en": "this is a short sentence about houses"}
+    others = {"ka": "ეს არის მოკლე წინადადება სახლებზე", "km": "នេះគឺជាប្រយោគខ្លី", "am": "ይህ አጭር ዓረፍተ ነገር ነው",
+              "th": "นี่คือประโยคสั้น", "hi": "यह एक छोटा वाक्य है", "zh": "这是一个短句", "ja": "これはみじかいぶんです"}
+    train = lambda texts: language.LanguageModel.train(_docs(spark, [t for t in texts.values() for _ in range(5)], lambda k: list(texts)[k // 5]))
+    european = train(known)
+    for text in others.values():
+        assert language.known_share(european, text) == 0 and language.label_text(european, text, 12.0)[1] == 0
+    assert language.known_share(european, known["de"]) == 1
+    world = train(known | others)
+    assert {lang: language.label_text(world, text, 12.0)[0] for lang, text in (known | others).items()} == {lang: lang for lang in known | others}
+    for text in ("½", "² 3 ①", "Ⅷ"):
+        assert language.label_text(world, text, 12.0) == ("und", 0.0, []) and language.known_share(world, text) == 0
+
+
 def test_short_and_grouped_personal_data_is_found(spark):
     # Names, numbers and passwords here are made up for the test.
     private = {"ssn: ": "123-45-6789", "passport number: ": "C01X00T47", "IBAN: ": "DE00 1234 5678 9012 3456 00",
@@ -218,6 +234,9 @@ def test_pieces_are_those_of_the_model_and_decode_again():
     rng = random.Random(4)
     texts = ["", " ", "  a", "日本語 한국어 🎉", "ab" * 3000, " " * 70, "def f(x):\n        return x + 1\n"]
     texts += ["".join(rng.choices(" ab.,_-e\nt1éñ", k=rng.randint(1, 200))) for _ in range(300)]
+    texts += ["a room of 12 m².", "E = mc².", "²ab", "x½y①"]
+    joined = [p.replace("▁", " ") for p in model.ids] + ["²", "½", "①", "Ⅷ", "٣", "ª", ".", "_", "\u0301"] * 400
+    texts += ["".join(rng.choices(joined, k=rng.randint(1, 12))) for _ in range(4000)]
     for text, ids in zip(texts, map(pieces.text_encoder(model), texts)):
         assert ids.tolist() == plain.encode(text)
         assert pieces.decode_ids(model, ids.tolist()) == text
