@@ -46,14 +46,15 @@ def repeated_tokens(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct tokens, exact repeated rows and tokens exported with different contents.
 
     Whole rows are compared on every column (lists by their elements, nulls
-    equal).  Identical rows are first collapsed with their multiplicity, with
-    map-side partial aggregation, so a row repeated many times costs one
-    shuffled row per task.
+    equal).  Only the token and a SHA-256 of the row are shuffled.  Identical
+    rows are first collapsed with their multiplicity, with map-side partial
+    aggregation, so a row repeated many times costs one shuffled row per task.
     """
     frames = []
     for name, df in raw.items():
         cols = [c for c in df.columns if c not in POSITION_COLUMNS]
-        distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        content = F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256)).alias("_content")
+        distinct_rows = df.select("token", content).groupBy("token", "_content").agg(F.count(F.lit(1)).alias("_copies"))
         per_token = distinct_rows.groupBy("token").agg(
             F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
         )
@@ -75,28 +76,28 @@ def repeated_tokens(raw: Mapping[str, DataFrame]) -> DataFrame:
 def dangling_references(current: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> DataFrame:
     """For every token reference, current child rows whose non-empty value names no current parent row.
 
-    Child values are first collapsed to distinct values with their counts,
-    so a value shared by a large share of rows (a hot calibration) is one row
-    in the anti join.  Every token of a raw table has a current row, so
-    parents are looked up in the raw tables.
+    Each child table is read once, its references one below the other.  Child
+    values are first collapsed to distinct values with their counts, so a value
+    shared by a large share of rows (a hot calibration) is one row in the anti
+    join.  Every token of a raw table has a current row, so parents are looked
+    up in the raw tables.
     """
-    frames = []
-    for child, column, parent in REFERENCES:
+    children = []
+    for child in dict.fromkeys(child for child, _, _ in REFERENCES):
         rows = current[child]
         key_frame = F.coalesce(F.col("is_key_frame"), F.lit(False)) if "is_key_frame" in rows.columns else F.lit(False)
-        values = rows.where(F.col(column).isNotNull() & (F.col(column) != "")).groupBy(F.col(column).alias("_ref")).agg(
-            F.count(F.lit(1)).alias("_n"), F.count(F.when(key_frame, F.lit(1))).alias("_kf")
-        )
-        parents = raw[parent].select(F.col("token").alias("_ref")).distinct()
-        missing = values.join(parents, "_ref", "left_anti")
-        frames.append(missing.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("dangling_rows"),
-            F.coalesce(F.sum("_kf"), F.lit(0)).cast("bigint").alias("dangling_key_frames"),
-        ).select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
-            "dangling_rows", "dangling_key_frames",
-        ))
-    return _union_all(frames)
+        named = F.array(*[F.struct(F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+                                   F.col(column).alias("token")) for c, column, parent in REFERENCES if c == child])
+        children.append(rows.select(key_frame.alias("_key_frame"), F.explode(named).alias("_r")).select("_r.*", "_key_frame"))
+    references = ["child_table", "child_column", "parent_table"]
+    values = _union_all(children).where("token <> ''").groupBy(*references, "token").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_key_frame").alias("key_frames"))
+    parents = _union_all([raw[parent].select(F.lit(parent).alias("parent_table"), "token") for parent in dict.fromkeys(p for _, _, p in REFERENCES)])
+    missing = values.join(parents, ["parent_table", "token"], "left_anti").groupBy(*references).agg(
+        F.sum("n").alias("n"), F.sum("key_frames").alias("key_frames"))
+    every = missing.sparkSession.createDataFrame(REFERENCES, ", ".join(f"{name} STRING" for name in references))
+    return every.join(missing, references, "left").select(
+        *references, F.coalesce("n", F.lit(0)).alias("dangling_rows"), F.coalesce("key_frames", F.lit(0)).alias("dangling_key_frames"))
 
 
 def declared_vs_actual_samples(scenes: DataFrame, samples: DataFrame) -> DataFrame:

@@ -98,26 +98,19 @@ def missing_channels_by_scene(key_frames: DataFrame, sample_scene: DataFrame) ->
     """Per scene with key frames: the fleet's usual channels that it lacks.
 
     A channel is usual when at least half of the scenes with key frames
-    record it.  The usual set has at most one entry per sensor channel, so it
-    travels to every scene as one scalar value.
+    record it.  The key frames are reduced once to the set of channels of
+    every scene.  That small table is kept, and both the usual channels and
+    the missing ones follow from it.
     """
-    kf_scenes = key_frames.select("sample_token").distinct().join(sample_scene, "sample_token", "inner")
-    scene_list = kf_scenes.select("scene_token").distinct()
-    pairs = key_frames.where(F.col("channel").isNotNull()).select("sample_token", "channel").distinct().join(
-        sample_scene, "sample_token", "inner"
-    ).select("scene_token", "channel").distinct()
-    scene_total = scene_list.agg(F.count(F.lit(1))).scalar()
-    per_channel = pairs.groupBy("channel").agg(F.count(F.lit(1)).alias("_scenes"))
-    expected = per_channel.where(F.col("_scenes") * F.lit(2) >= scene_total).agg(
-        F.sort_array(F.collect_list("channel")).alias("_usual")
-    ).scalar()
-    present = pairs.groupBy("scene_token").agg(F.collect_set("channel").alias("_present"))
-    joined = scene_list.join(present, "scene_token", "left")
-    usual = F.coalesce(expected, F.array().cast("array<string>"))
-    missing = F.sort_array(F.array_except(usual, F.coalesce(F.col("_present"), F.array().cast("array<string>"))))
-    return joined.select("scene_token", missing.alias("missing_channels")).withColumn(
-        "missing_count", F.size("missing_channels")
-    )
+    work_folder(key_frames.sparkSession)
+    per_sample = key_frames.groupBy("sample_token").agg(F.collect_set("channel").alias("_channels")).join(sample_scene, "sample_token")
+    present = per_sample.select("scene_token", F.explode_outer("_channels").alias("_channel")).groupBy("scene_token").agg(
+        F.collect_set("_channel").alias("_present")).checkpoint()
+    scene_total = present.agg(F.count(F.lit(1))).scalar()
+    per_channel = present.select(F.explode("_present").alias("channel")).groupBy("channel").agg(F.count(F.lit(1)).alias("_scenes"))
+    usual = per_channel.where(F.col("_scenes") * F.lit(2) >= scene_total).agg(F.collect_list("channel")).scalar()
+    return present.select("scene_token", F.sort_array(F.array_except(usual, F.col("_present"))).alias("missing_channels")).withColumn(
+        "missing_count", F.size("missing_channels"))
 
 
 def ghost_rate_by_category(annotations: DataFrame) -> DataFrame:
@@ -128,25 +121,22 @@ def ghost_rate_by_category(annotations: DataFrame) -> DataFrame:
     return agg.withColumn("ghost_ratio", F.col("ghosts") / F.col("annotations"))
 
 
+def _categories_by_scene(annotations: DataFrame, sample_scene: DataFrame) -> DataFrame:
+    """Annotations of each category in each scene, kept as a table: the only pass over the facts.
+
+    `scene_token` is null for annotations of samples that don't exist.
+    """
+    work_folder(annotations.sparkSession)
+    per_sample = annotations.groupBy("sample_token", "category_name").agg(F.count(F.lit(1)).alias("n"))
+    return per_sample.join(sample_scene, "sample_token", "left").groupBy("category_name", "scene_token").agg(F.sum("n").alias("n")).checkpoint()
+
+
 def category_frequency(annotations: DataFrame, sample_scene: DataFrame) -> DataFrame:
     """Per category: its annotations, their share of all annotations, and the scenes it appears in."""
-    per_sample = annotations.groupBy("sample_token", "category_name").agg(F.count(F.lit(1)).alias("_n"))
-    total = annotations.agg(F.count(F.lit(1))).scalar()
-    counts = per_sample.where(F.col("category_name").isNotNull()).groupBy("category_name").agg(
-        F.sum("_n").alias("annotations")
-    )
-    scenes = (
-        per_sample.where(F.col("category_name").isNotNull())
-        .join(sample_scene, "sample_token", "inner")
-        .select("category_name", "scene_token").distinct()
-        .groupBy("category_name").agg(F.count(F.lit(1)).alias("scenes"))
-    )
-    return counts.join(scenes, "category_name", "left").select(
-        "category_name",
-        F.col("annotations").cast("bigint").alias("annotations"),
-        (F.col("annotations") / total).alias("share"),
-        F.coalesce(F.col("scenes"), F.lit(0)).cast("bigint").alias("scenes"),
-    )
+    found = _categories_by_scene(annotations, sample_scene)
+    total = found.agg(F.sum("n")).scalar()
+    return found.where(F.col("category_name").isNotNull()).groupBy("category_name").agg(
+        F.sum("n").alias("annotations"), (F.sum("n") / total).alias("share"), F.count("scene_token").alias("scenes"))
 
 
 def rarity_weighted_diversity(
@@ -163,10 +153,7 @@ def rarity_weighted_diversity(
     reported beside it.  `categories` is the (small, bounded) category table,
     used to bound the per-category weights that are broadcast.
     """
-    per_sample = annotations.where(F.col("category_name").isNotNull()).groupBy("sample_token", "category_name").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    pairs = per_sample.join(sample_scene, "sample_token", "inner").select("scene_token", "category_name").distinct()
+    pairs = _categories_by_scene(annotations, sample_scene).where("category_name IS NOT NULL AND scene_token IS NOT NULL")
     scene_total = pairs.select("scene_token").distinct().agg(F.count(F.lit(1))).scalar()
     weights = pairs.groupBy("category_name").agg(F.count(F.lit(1)).alias("_scenes")).select(
         "category_name", F.log(F.lit(1.0) + scene_total / F.col("_scenes")).alias("_weight")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
@@ -18,6 +18,18 @@ def _numbered(names: DataFrame, column: str) -> DataFrame:
         "_bit", F.row_number().over(Window.orderBy("_name")) - 1))
 
 
+def _by_scene(facts: DataFrame, name: str, names: DataFrame, sample_scene: DataFrame, spread: Column) -> DataFrame:
+    """Per scene: a bitmap of the `names` that occur, and the number and a sketch of its samples' spreads.
+
+    Facts are reduced to one row per sample before they meet the samples.
+    """
+    per_sample = facts.groupBy("sample_token").agg(F.collect_set(name).alias("_names"), spread.alias("_spread")).join(sample_scene, "sample_token")
+    each = per_sample.select("scene_token", "_spread", F.posexplode_outer("_names").alias("_place", "_name")).join(names, "_name", "left")
+    once = F.when(F.coalesce("_place", F.lit(0)) == 0, F.col("_spread"))  # a sample has a row for each of its names
+    return each.groupBy("scene_token").agg(
+        F.bitmap_construct_agg("_bit").alias("names"), F.count(once).alias("synced"), F.kll_sketch_agg_bigint(once, SKETCH_ITEMS).alias("sketch"))
+
+
 def quality_by_level(key_frames: DataFrame, annotations: DataFrame, samples: DataFrame, scenes: DataFrame, sensor: DataFrame,
                      category: DataFrame, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per scene, log and fleet: samples, channels and categories covered, and quantiles of the camera-lidar spread.
@@ -28,20 +40,13 @@ def quality_by_level(key_frames: DataFrame, annotations: DataFrame, samples: Dat
     from the rows of their scenes.
     """
     sample_scene = samples.select(F.col("token").alias("sample_token"), "scene_token")
-    synced = F.when(F.col("modality").isin(list(config.sync_modalities)), F.col("timestamp"))
-    spreads = key_frames.groupBy("sample_token").agg((F.max(synced) - F.min(synced)).alias("_spread")).join(sample_scene, "sample_token")
-
-    def bitmap(facts: DataFrame, name: str, names: DataFrame, alias: str) -> DataFrame:
-        found = facts.groupBy("sample_token").agg(F.collect_set(name).alias("_names")).join(sample_scene, "sample_token")
-        return found.select("scene_token", F.explode("_names").alias("_name")).join(names, "_name").groupBy("scene_token").agg(
-            F.bitmap_construct_agg("_bit").alias(alias))
-
+    timed = F.when(F.col("modality").isin(list(config.sync_modalities)), F.col("timestamp"))
+    recorded = _by_scene(key_frames, "channel", _numbered(sensor, "channel"), sample_scene, F.max(timed) - F.min(timed))
+    labelled = _by_scene(annotations, "category_name", _numbered(category, "name"), sample_scene, F.lit(None).cast("long"))
     of_scene = (
         samples.groupBy("scene_token").agg(F.count(F.lit(1)).alias("samples"))
-        .join(spreads.groupBy("scene_token").agg(
-            F.count("_spread").alias("synced"), F.kll_sketch_agg_bigint("_spread", SKETCH_ITEMS).alias("sketch")), "scene_token", "left")
-        .join(bitmap(key_frames, "channel", _numbered(sensor, "channel"), "channels"), "scene_token", "left")
-        .join(bitmap(annotations, "category_name", _numbered(category, "name"), "categories"), "scene_token", "left")
+        .join(recorded.select("scene_token", F.col("names").alias("channels"), "synced", "sketch"), "scene_token", "left")
+        .join(labelled.select("scene_token", F.col("names").alias("categories")), "scene_token", "left")
         .join(scenes.select(F.col("token").alias("scene_token"), "log_token"), "scene_token", "left"))
 
     levels = F.array(

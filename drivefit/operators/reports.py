@@ -78,21 +78,16 @@ def annotation_quality(report: DataFrame) -> DataFrame:
     return report.select("position", "scene_name", "d4_annotation_validity", "d5_scene_diversity")
 
 
-def scene_lookup(labelled: DataFrame, name: Column | str) -> DataFrame:
-    """The best-ranked scored scene with exactly this name (at most one row)."""
-    target = F.lit(name) if isinstance(name, str) else name
-    return (
-        labelled.where(F.col("scene_name") == target)
-        .orderBy(*rank_order())
-        .limit(1)
-        .select("scene_token", "scene_name", "description", *[c for _, c in DIMENSIONS], "drs_score")
-    )
-
+def scene_lookup(labelled: DataFrame, name: str | None = None) -> DataFrame:
+    """The best-ranked scored scene with exactly this name (at most one row).
 
-def most_common_name(labelled: DataFrame) -> Column:
-    """Scalar subquery: the scene name carried by the most scored scenes, ties to the smallest name."""
-    counts = labelled.where(F.col("scene_name").isNotNull()).groupBy("scene_name").agg(F.count(F.lit(1)).alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col("scene_name").asc()).limit(1).select("scene_name").scalar()
+    Without a name, takes the one that most scored scenes carry, the smallest of several.
+    """
+    columns = ["scene_token", "scene_name", "description", *[c for _, c in DIMENSIONS], "drs_score"]
+    named = labelled.where(F.col("scene_name").isNotNull() if name is None else F.col("scene_name") == name)
+    best = F.min_by(F.struct(*columns), F.struct(-F.col("drs_score"), "scene_token"))
+    found = named.groupBy(F.col("scene_name").alias("_name")).agg(F.count(F.lit(1)).alias("_n"), best.alias("_best"))
+    return found.orderBy(F.desc("_n"), "_name").limit(1).select("_best.*")
 
 
 def subscore_breakdown(scores: DataFrame) -> DataFrame:
@@ -132,9 +127,9 @@ def band_distribution(scores: DataFrame, config: ReadinessConfig = DEFAULT_CONFI
         [(name, i) for i, name in enumerate(config.band_names)], "readiness_band STRING, _order INT"
     )
     counts = readiness_bands(scores, config).groupBy("readiness_band").agg(F.count(F.lit(1)).alias("scene_count"))
-    total = scores.agg(F.count(F.lit(1))).scalar()
     joined = bands.join(counts, "readiness_band", "left")
     count = F.coalesce(F.col("scene_count"), F.lit(0)).cast("bigint")
+    total = F.sum(count).over(Window.partitionBy())  # over the few bands
     return joined.orderBy("_order").select(
         "readiness_band",
         count.alias("scene_count"),

@@ -176,9 +176,7 @@ def scene_lookup(spark: SparkSession, root: str, name: str | None = None) -> Dat
 
     Without a name, looks up the name carried by the most scored scenes.
     """
-    labelled = scoring.labelled(_fleet(spark, root))
-    target = reports.most_common_name(labelled) if name is None else name
-    return reports.scene_lookup(labelled, target)
+    return reports.scene_lookup(scoring.labelled(_fleet(spark, root)), name)
 
 
 def subscore_breakdown(spark: SparkSession, root: str) -> DataFrame:

@@ -13,17 +13,13 @@ from drivefit.plans import jobs
 from drivefit.sources.store import TableStore
 
 
-def _lookup(report: DataFrame, config: ReadinessConfig, scene: str | None) -> DataFrame:
-    return reports.scene_lookup(report, reports.most_common_name(report) if scene is None else scene)
-
-
 # What each view shows, given the report, the configuration and the name of a scene.
 VIEWS: dict[str, Callable[[DataFrame, ReadinessConfig, str | None], DataFrame]] = {
     "leaderboard": lambda report, config, scene: reports.leaderboard(report),
     "annotation_quality": lambda report, config, scene: reports.annotation_quality(report),
     "subscore_breakdown": lambda report, config, scene: reports.subscore_breakdown(
-        report if scene is None else report.join(_lookup(report, config, scene).select("scene_token"), "scene_token", "left_semi")),
-    "scene_lookup": _lookup,
+        report if scene is None else report.join(reports.scene_lookup(report, scene).select("scene_token"), "scene_token", "left_semi")),
+    "scene_lookup": lambda report, config, scene: reports.scene_lookup(report, scene),
     "dataset_overview": lambda report, config, scene: reports.dataset_overview(report, config),
     "band_distribution": lambda report, config, scene: reports.band_distribution(report, config),
     "dimension_ranges": lambda report, config, scene: reports.dimension_ranges(report),

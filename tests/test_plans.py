@@ -34,3 +34,14 @@ def test_deduplication_reduces_before_the_shuffle(spark, data_dir):
     fleet = Fleet(spark, os.path.join(data_dir, "sf0.001"))
     plan = _plan(fleet.samples)
     assert "WindowGroupLimit" in plan
+
+
+def test_each_fact_table_is_read_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for name, table, scans in (("scene_lookup", "sample_data", 1), ("band_distribution", "sample_annotation", 1),
+                               ("quality_by_level", "sample_annotation", 1), ("quality_by_level", "sample_data", 1),
+                               ("dangling_references", "sample_data", 1),
+                               ("missing_channels_by_scene", "sample_data", 0), ("category_frequency", "sample_annotation", 0)):
+        plan = _plan(getattr(queries, name)(spark, root))
+        found = [line for line in plan.split("\n") if "FileScan" in line and f"/{table}.parquet" in line]
+        assert len(found) == scans, name  # 0: read when the plan was made, into a small stored table
