@@ -18,6 +18,8 @@ from drivefit.llm.scratch import Scratch
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 REFERENCES = "high long, low long, docs long"
 FILTERS = "shard long, filter binary"
+# A filter is built in one task and sent to all others whole, so it must not grow with the corpus.
+KEYS_PER_SHARD = 250_000
 
 
 def line_digest(line: bytes, min_chars: int) -> bytes:
@@ -70,7 +72,7 @@ class LineIndex:
 
     `references` holds the exact number of documents of every line key.
     `filters` holds one cuckoo filter for each of `shards` shards of the keys
-    that reach `min_docs`.  `insert` and `delete` return the index after the
+    that reach `min_docs`; there are more shards when there are more such keys.  `insert` and `delete` return the index after the
     change and leave this one as it is, so any step can be taken back: deleting
     documents restores what the index was before they came.
     """
@@ -100,13 +102,19 @@ class LineIndex:
             .unionByName(change.select("high", "low", F.lit(0).cast("long").alias("before"), F.lit(sign).cast("long").alias("change")))
             .groupBy("high", "low").agg(F.sum("before").alias("before"), F.sum("change").alias("change"))
             .select("high", "low", "before", (F.col("before") + F.col("change")).alias("docs")))
+        shards, held = self.shards, self.filters
+        reached = counted.where(F.col("docs") >= self.min_docs).count()
+        while reached > KEYS_PER_SHARD * shards:
+            shards *= 2
+        if shards > self.shards:  # the keys are dealt anew, into empty filters
+            held = held.limit(0)
         frequent = counted.select(
-            F.pmod("high", F.lit(self.shards)).alias("shard"), F.shiftright("high", 16).alias("high"), "low",
-            (F.col("before") >= self.min_docs).alias("was_in"), (F.col("docs") >= self.min_docs).alias("is_in"),
+            F.pmod("high", F.lit(shards)).alias("shard"), F.shiftright("high", 16).alias("high"), "low",
+            ((F.col("before") >= self.min_docs) & F.lit(shards == self.shards)).alias("was_in"), (F.col("docs") >= self.min_docs).alias("is_in"),
         ).where("was_in OR is_in")
-        filters = frequent.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(_update_filter, FILTERS)
+        filters = frequent.groupBy("shard").cogroup(held.groupBy("shard")).applyInPandas(_update_filter, FILTERS)
         return LineIndex(counted.where("docs > 0").select("high", "low", "docs"), scratch.store(filters),
-                         self.min_docs, self.min_chars, self.shards)
+                         self.min_docs, self.min_chars, shards)
 
     def drop_frequent(self, docs: DataFrame, text_column: str = "text", max_broadcast_bytes: int = 64 << 20) -> DataFrame:
         """The documents with `_lines`, a struct of `text`, `n_lines` and `n_dropped`.

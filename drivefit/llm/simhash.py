@@ -91,7 +91,15 @@ def _link_blocks(max_distance: int):
     return link
 
 
-def fingerprint_groups(prints: DataFrame, max_distance: int = 4, blocks: int = 6) -> DataFrame:
+def blocks_for(fingerprints: int, max_distance: int) -> int:
+    """The fewest blocks with which a key is shared by two of so many random fingerprints at most."""
+    blocks = max_distance + 2
+    while blocks < 64 and fingerprints > 2 << (64 * (blocks - max_distance) // blocks):
+        blocks += 1
+    return blocks
+
+
+def fingerprint_groups(prints: DataFrame, max_distance: int = 4, blocks: int | None = None) -> DataFrame:
     """Group fingerprints that are linked, directly or through others, by at most `max_distance` bits.
 
     `prints` holds distinct longs in column `fp`.  A fingerprint is cut into
@@ -99,9 +107,11 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = 4, blocks: int = 6
     at least `blocks - max_distance` whole blocks, so joining on every such
     choice of blocks finds every pair; the Hamming distance is then checked.
     More blocks give longer keys and fewer chance candidates, but more keys
-    for each fingerprint.  Returns `fp` and `group`, one member's fingerprint,
+    for each fingerprint; without a number `blocks_for` chooses it by the
+    number of fingerprints, so candidates don't grow with its square.  Returns `fp` and `group`, one member's fingerprint,
     for fingerprints with a link.
     """
+    blocks = blocks or blocks_for(prints.count(), max_distance)
     keyed = prints.select("fp", _keys(F.col("fp"), max_distance, blocks).alias("key")).select("fp", "key.choice", "key.bits")
     together = bucket_blocks(keyed, ["choice", "bits"], "fp", ["fp"]).select("block")
     forest = together.mapInArrow(_link_blocks(max_distance), "a long, b long")
@@ -109,7 +119,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = 4, blocks: int = 6
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4,
-                    max_distance: int = 4, blocks: int = 6) -> DataFrame:
+                    max_distance: int = 4, blocks: int | None = None) -> DataFrame:
     """One row per document: its id, `fingerprint` (16 hex digits) and `component_id`.
 
     `component_id` is the smallest id reachable through fingerprints that
@@ -130,7 +140,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4,
-                     max_distance: int = 4, blocks: int = 6) -> DataFrame:
+                     max_distance: int = 4, blocks: int | None = None) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest id stays.
 
     Columns are those of `docs`.  Rows that repeat an id all stay or all go.

@@ -95,6 +95,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs).count() == sum(r["copies"] for r in rows)
 
 
+def test_filters_get_more_shards_when_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(lines, "KEYS_PER_SHARD", 8)
+    docs = _docs(spark, ["\n".join(f"line {k}" for k in range(30))] * 10)
+    index = lines.LineIndex.empty(spark, shards=1).insert(docs.where("doc_id < 9"))
+    assert index.shards == 1 and index.insert(docs.where("doc_id = 9")).shards == 4
+    grown = index.insert(docs.where("doc_id = 9"))
+    assert {r["_lines"]["n_dropped"] for r in grown.drop_frequent(docs).collect()} == {30}
+    back = grown.delete(docs.where("doc_id = 9"))
+    assert {r["_lines"]["n_dropped"] for r in back.drop_frequent(docs.where("doc_id < 9")).collect()} == {0}
+
+
+def test_more_fingerprints_get_longer_keys():
+    assert [simhash.blocks_for(n, 4) for n in (0, 1_000_000, 10_000_000, 1_000_000_000)] == [6, 6, 7, 8]
+
+
 def test_share_out_passes_on_what_full_sources_cannot_take():
     assert mixing.share_out([10, 100, 0], [5, 2, 1], 165, 2) == [20, 145, 0]
 
