@@ -209,7 +209,7 @@ def sync_delta_quantiles(key_frames: DataFrame, config: ReadinessConfig = DEFAUL
 def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFrame, buckets: int = 1 << 20) -> DataFrame:
     """Exact k-th smallest integer `value` per `key`, for the ranks in `targets` (key, k).
 
-    Selection by histogram narrowing: each round counts, per key and target,
+    `values` holds each value once, with the number `n` of its rows.  Selection by histogram narrowing: each round counts, per key and target,
     the values of the current range in up to `buckets` equal-width buckets (a
     map-side-combined aggregation with at most `buckets` rows per key and
     target, whatever the data size), keeps only the bucket holding the k-th
@@ -234,7 +234,7 @@ def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFr
         )
         counts = inside.withColumn("_b", F.expr(f"({value} - _lo) div _w")).groupBy(
             key, "k", "_k", "_lo", "_hi", "_w", "_b"
-        ).agg(F.count(F.lit(1)).alias("_n"))
+        ).agg(F.sum("n").alias("_n"))
         order = Window.partitionBy(key, "k").orderBy("_b")
         cum = counts.withColumn("_through", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         chosen = cum.where((F.col("_through") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_through")))
@@ -251,9 +251,12 @@ def kth_smallest_by_key(values: DataFrame, key: str, value: str, targets: DataFr
 def median_by_key(values: DataFrame, key: str, value: str) -> DataFrame:
     """Exact median of an integer `value` per `key`; for an even count, the mean of the two middle values.
 
-    Columns: key, lower, upper (the middle values; equal for an odd count).
+    The rows are counted once per distinct value; all further steps read that
+    table.  Columns: key, lower, upper (the middle values; equal for an odd count).
     """
-    n = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    work_folder(values.sparkSession)
+    values = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    n = values.groupBy(key).agg(F.sum("n").alias("_n"))
     targets = n.select(key, F.floor((F.col("_n") + 1) / 2).cast("long").alias("k")).unionByName(
         n.select(key, (F.floor(F.col("_n") / 2) + 1).cast("long").alias("k"))
     ).distinct()
@@ -278,7 +281,7 @@ def median_offset_sync(key_frames: DataFrame) -> DataFrame:
     cameras = key_frames.where(F.col("modality") == "camera").join(lidar, "sample_token", "inner").select(
         "token", "sample_token", "channel", (F.col("timestamp") - F.col("_lidar_ts")).alias("_offset_us")
     )
-    # The selection scans the offsets once per round: store them once in the checkpoint folder.
+    # The offsets are read twice, for the medians and for the result: store them once in the checkpoint folder.
     work_folder(key_frames.sparkSession)
     cameras = cameras.checkpoint(eager=True)
     middle = median_by_key(cameras.where(F.col("channel").isNotNull()), "channel", "_offset_us")
