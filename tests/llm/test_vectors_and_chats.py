@@ -3,7 +3,7 @@
 import numpy as np
 
 from drivefit.llm.components import connected_components
-from drivefit.llm.embeddings import linked_vectors
+from drivefit.llm.embeddings import BinaryCodes, linked_vectors, unit_vectors
 from drivefit.llm.preferences import preference_pairs
 
 
@@ -19,10 +19,32 @@ def test_links_are_those_of_all_pairs(spark):
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
     assert [got[k]["n_links"] for k in range(len(vectors))] == (linked.sum(axis=1) - 1).tolist()
-    assert all(got[k]["component_id"] <= np.flatnonzero(linked[k]).min() for k in range(len(vectors)))
+    label = np.arange(len(vectors))
+    for _ in label:
+        label = np.where(linked, label, len(label)).min(axis=1)
+    assert [got[k]["component_id"] for k in range(len(vectors))] == label.tolist()
     assert all((got[10_000 + k]["n_links"], got[10_000 + k]["component_id"]) == (0, 10_000 + k) for k in range(len(odd)))
 
 
+def test_estimates_rule_out_strangers_and_keep_near_vectors():
+    rng = np.random.default_rng(3)
+    for size in (33, 64):
+        centres = rng.normal(size=(200, size))
+        unit = unit_vectors(np.concatenate([centres, centres + 0.3 * rng.normal(size=centres.shape)]))
+        codes = BinaryCodes(8, 0.9, 0.999)
+        likely, cosine = codes.may_link(size, *codes.codes(unit)), unit @ unit.T
+        assert likely[cosine >= 0.9].all()
+        assert likely[cosine < 0.5].mean() < 0.02
+
+
+def test_no_vectors_and_other_columns(spark):
+    schema = "vec_id long, embedding array<float>, id long, vector string, n_links string, copies int, size int"
+    assert linked_vectors(spark.createDataFrame([], schema)).count() == 0
+    rows = [(k, [1.0, float(k // 2), 0.5], None, "x", "y", 7, 9) for k in range(4)]
+    got = linked_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 2)]
+
+
 def test_long_chains_and_stars_are_one_component(spark):
     chain = [(k, k + 1) for k in range(300)]
     star = [(1000, k) for k in range(1001, 1300)]
