@@ -50,7 +50,7 @@ class BinaryCodes:
     groups as it takes for them to share a bucket with probability `recall`.
     """
 
-    SCHEMA = "buckets array<long>, code binary, rounded binary, factor double, scale double, lost double"
+    SCHEMA = "buckets array<int>, code binary, rounded binary, factor float, scale float, lost float"
 
     def __init__(self, bits: int, threshold: float, recall: float):
         self.bits, self.threshold = bits, threshold
@@ -64,7 +64,7 @@ class BinaryCodes:
         each = size // bits
         signs = [unit @ rotation(size, k + 1)[:, :each * bits] > 0 for k in range(-(-self.tables // each))]
         signs = np.concatenate(signs, axis=1)[:, :self.tables * bits].reshape(len(unit), self.tables, bits)
-        return signs @ (1 << np.arange(bits))
+        return signs @ (1 << np.arange(bits, dtype=np.int32))
 
     def codes(self, unit: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of each vector: packed signs, packed rounded components, correction factor, scale and length of the rounding error."""
@@ -112,7 +112,7 @@ def _coded(codes: BinaryCodes):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("copies"), pa.array(np.full(len(unit), size, np.int32)),
                      pa.ListArray.from_arrays(np.arange(len(unit) + 1, dtype=np.int32) * codes.tables, buckets.ravel()),
-                     _binary(code), _binary(rounded), *map(pa.array, numbers)],
+                     _binary(code), _binary(rounded), *(pa.array(x.astype(np.float32)) for x in numbers)],
                     names=["id", "copies", "size", "buckets", "code", "rounded", "factor", "scale", "lost"])
 
     return of
@@ -127,7 +127,7 @@ def _met_before(earlier: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 BLOCK = ["size", "table", "bucket", "low", "high"]
-MEMBER = "part long, id long, copies long, earlier array<long>"
+MEMBER = "part long, id long, copies long, earlier array<int>"
 
 
 def _likely(codes: BinaryCodes):
@@ -209,13 +209,13 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
         F.when(fine, F.xxhash64(vector)).alias("high"), F.when(fine, F.xxhash64(F.lit(1), vector)).alias("low")))
     classes = scratch.store(rows.where("vector IS NOT NULL").groupBy("high", "low").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")))
-    bits = max(4, round(math.log2(max(1, classes.count()) / bucket_rows)))
+    bits = min(30, max(4, round(math.log2(max(1, classes.count()) / bucket_rows))))
     codes = BinaryCodes(bits, threshold, recall)
     coded = scratch.store(classes.select("id", "copies", "vector").mapInArrow(
         _coded(codes), f"id long, copies long, size int, {codes.SCHEMA}"))
     dealt = coded.select("*", F.posexplode("buckets").alias("table", "bucket")).withColumn("earlier", F.slice("buckets", F.lit(1), F.col("table")))
     blocks = bucket_blocks(dealt, ["size", "table", "bucket"], "id", ["id", "copies", "earlier", "code", "rounded", "factor", "scale", "lost"])
-    likely = blocks.select(*BLOCK, "block").mapInArrow(_likely(codes), f"size int, table int, bucket long, low long, high long, {MEMBER}")
+    likely = blocks.select(*BLOCK, "block").mapInArrow(_likely(codes), f"size int, table int, bucket int, low long, high long, {MEMBER}")
     compared = (
         scratch.store(likely).join(classes.select("id", "vector"), "id")
         .groupBy(*BLOCK).agg(F.collect_list(F.struct("part", "id", "copies", "earlier", "vector")).alias("block")))
