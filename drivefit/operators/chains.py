@@ -3,10 +3,10 @@
 Samples form a functional graph: every current sample has at most one
 successor, its `next` token when that names a current sample.  Walking one
 link per round would need as many Spark rounds as the longest chain, so the
-walk uses pointer doubling: after round k every sample knows where it ends
-up after min(2^k, steps left) links and how many links that took, so
-O(log L) self-joins give every sample its distance to the end of its chain
-and the sample that ends it.
+walk uses pointer doubling: after round k every sample knows where 2^k links
+lead, or its distance to the end of its chain and the sample that ends it.
+Only samples that haven't reached the end yet take part in the next round, and
+O(log L) rounds settle all of them.
 
 A scene's chain is then the path from its first sample.  Whether one of the
 scene's own samples lies on that path is a level-ancestor question (is it
@@ -47,34 +47,33 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _double(samples: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """The doubling levels, and where every sample ends up: v, term, dist, looping, mn."""
+    """The doubling levels, and where every sample ends up: v, term, dist, looping, mn.
+
+    Level k has a row for each sample with at least 2^k links before it, and
+    the sample `e` they lead to.  A sample whose chain ends sooner is settled
+    and takes no further part, so each round moves only what is left.
+    """
     succ = _checkpoint(_successors(samples))
     node_count = succ.count()
-    # Level 0: one link (or none at the end of a chain).
     # `mn` is the smallest token among the links taken, which names a loop once the walk has
     # gone round it.
-    level = _checkpoint(succ.select(
-        "v", F.coalesce("succ", "v").alias("e"), F.when(F.col("succ").isNotNull(), 1).otherwise(0).cast("bigint").alias("s"),
-        F.col("v").alias("mn"),
-    ))
-    levels = [level]
+    moving = succ.where("succ IS NOT NULL").select("v", F.col("succ").alias("e"), F.lit(None).cast("bigint").alias("dist"), F.col("v").alias("mn"))
+    settled = succ.where("succ IS NULL").select("v", F.col("v").alias("e"), F.lit(0).cast("bigint").alias("dist"), F.col("v").alias("mn"))
+    levels: list[DataFrame] = []
     width = 1
-    while True:
-        running = level.where(F.col("s") == width).count()
-        if running == 0 or width > node_count:
+    while not moving.isEmpty():
+        levels.append(moving)
+        if width > node_count:
             break
-        b = level.select(F.col("v").alias("e"), F.col("e").alias("e2"), F.col("s").alias("s2"), F.col("mn").alias("mn2"))
-        level = _checkpoint(level.join(b, "e", "left").select(
-            "v",
-            F.when(F.col("s") == width, F.col("e2")).otherwise(F.col("e")).alias("e"),
-            F.when(F.col("s") == width, F.col("s") + F.col("s2")).otherwise(F.col("s")).alias("s"),
-            F.when(F.col("s") == width, F.least("mn", "mn2")).otherwise(F.col("mn")).alias("mn"),
-        ))
-        levels.append(level)
+        ahead = moving.unionByName(settled).select(
+            F.col("v").alias("e"), F.col("e").alias("e2"), F.col("dist").alias("dist2"), F.col("mn").alias("mn2"))
+        stepped = _checkpoint(moving.join(ahead, "e").select(
+            "v", F.col("e2").alias("e"), (F.col("dist2") + width).alias("dist"), F.least("mn", "mn2").alias("mn")))
+        moving, settled = stepped.where("dist IS NULL"), settled.unionByName(stepped.where("dist IS NOT NULL"))
         width *= 2
-    # Samples still moving after more rounds than there are samples sit on or lead into a loop.
-    return levels, level.select("v", F.col("e").alias("term"), F.col("s").alias("dist"),
-                                (F.col("s") == width).alias("looping"), "mn")
+    # Samples still moving after more links than there are samples sit on or lead into a loop.
+    return levels, settled.unionByName(moving).select(
+        "v", F.col("e").alias("term"), "dist", F.col("dist").isNull().alias("looping"), "mn")
 
 
 def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
     )
     started = heads.join(final, "v", "left")
     plain = started.where(~F.coalesce(F.col("looping"), F.lit(False)))
-    looping = started.where(F.col("looping"))
+    looping = started.where("looping")
 
     # Same-scene samples on the path: level-ancestor check by binary lifting.
     members = samples.select(F.col("token").alias("u"), "scene_token").join(

@@ -2,7 +2,7 @@
 
 import duckdb
 
-from drivefit.operators.chains import sample_chain_walk
+from drivefit.operators.chains import _double, sample_chain_walk
 from drivefit.plans.duckdb_sql import SAMPLE_CHAIN_WALK
 from drivefit.session import work_folder
 from drivefit.testing.compare import diff_rows
@@ -77,3 +77,15 @@ def test_chain_walk_with_many_loops_matches_a_link_by_link_walk(spark):
                                                "next STRING")
     got = {r.scene_token: tuple(r) for r in sample_chain_walk(scene_df, sample_df).collect()}
     assert got == _walk_by_hand(scenes, samples)
+
+
+def test_finished_samples_leave_the_walk(spark):
+    work_folder(spark)
+    # Made-up chains: one of 40 samples and 30 of two.
+    links = [(f"long{k:02d}", f"long{k + 1:02d}" if k < 39 else "") for k in range(40)]
+    links += [x for k in range(30) for x in ((f"a{k:02d}", f"b{k:02d}"), (f"b{k:02d}", ""))]
+    levels, final = _double(spark.createDataFrame(links, "token STRING, next STRING"))
+    assert [level.count() for level in levels] == [39 + 30, 38, 36, 32, 24, 8]
+    assert {r["v"]: (r["term"], r["dist"]) for r in final.where("v LIKE 'long%'").collect()} == {
+        f"long{k:02d}": ("long39", 39 - k) for k in range(40)}
+    assert final.where("looping").isEmpty() and final.count() == len(links)
