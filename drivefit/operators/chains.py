@@ -16,7 +16,7 @@ never one per pair of samples.
 
 A chain that runs into a loop ends when it would revisit a sample: it visits
 its tail (the samples before the loop) and then the whole loop once.  The
-samples still moving after more links than there are samples are exactly
+samples still moving after more links than any ending chain can have are exactly
 the looping ones, and the samples they reach are exactly the loop members.
 Each loop is named by its smallest token (a minimum carried along the
 doubling levels), its length is a count per name, each tail length comes
@@ -32,6 +32,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from drivefit.sources.scratch import Scratch
+
 
 def _successors(samples: DataFrame) -> DataFrame:
     """(v, succ): the next sample when `next` names a current sample, else null."""
@@ -42,8 +44,14 @@ def _successors(samples: DataFrame) -> DataFrame:
     )
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written to files and read from there.
+
+    A checkpoint would keep Spark's size estimate of the join behind it, which is
+    a product: it would double its digits with every round until the driver has
+    no memory for them.
+    """
+    return Scratch(df.sparkSession).store(df)
 
 
 def _double(samples: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -53,25 +61,26 @@ def _double(samples: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     the sample `e` they lead to.  A sample whose chain ends sooner is settled
     and takes no further part, so each round moves only what is left.
     """
-    succ = _checkpoint(_successors(samples))
-    node_count = succ.count()
+    succ = _stored(_successors(samples))
     # `mn` is the smallest token among the links taken, which names a loop once the walk has
     # gone round it.
     moving = succ.where("succ IS NOT NULL").select("v", F.col("succ").alias("e"), F.lit(None).cast("bigint").alias("dist"), F.col("v").alias("mn"))
     settled = succ.where("succ IS NULL").select("v", F.col("v").alias("e"), F.lit(0).cast("bigint").alias("dist"), F.col("v").alias("mn"))
     levels: list[DataFrame] = []
-    width = 1
-    while not moving.isEmpty():
+    width, longest = 1, None
+    while left := moving.count():
         levels.append(moving)
-        if width > node_count:
+        # A chain that ends has at most `width` links beyond its samples that are still moving.
+        longest = min(longest or width + left, width + left)
+        if width >= longest:
             break
         ahead = moving.unionByName(settled).select(
             F.col("v").alias("e"), F.col("e").alias("e2"), F.col("dist").alias("dist2"), F.col("mn").alias("mn2"))
-        stepped = _checkpoint(moving.join(ahead, "e").select(
+        stepped = _stored(moving.join(ahead, "e").select(
             "v", F.col("e2").alias("e"), (F.col("dist2") + width).alias("dist"), F.least("mn", "mn2").alias("mn")))
         moving, settled = stepped.where("dist IS NULL"), settled.unionByName(stepped.where("dist IS NOT NULL"))
         width *= 2
-    # Samples still moving after more links than there are samples sit on or lead into a loop.
+    # Samples still moving after more links than any chain with an end has sit on or lead into a loop.
     return levels, settled.unionByName(moving).select(
         "v", F.col("e").alias("term"), "dist", F.col("dist").isNull().alias("looping"), "mn")
 
@@ -101,7 +110,7 @@ def sample_chain_walk(scenes: DataFrame, samples: DataFrame) -> DataFrame:
         jump = levels[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"))
         moving = state.where(F.col("rem") >= step).join(jump, "cur", "inner").select(
             "scene_token", "u", F.col("_to").alias("cur"), (F.col("rem") - step).alias("rem"))
-        state = _checkpoint(moving.unionByName(state.where(F.col("rem") < step)))
+        state = _stored(moving.unionByName(state.where(F.col("rem") < step)))
     on_path = state.where(F.col("cur") == F.col("u")).groupBy("scene_token").agg(F.count(F.lit(1)).alias("_own"))
 
     plain_out = plain.join(on_path, "scene_token", "left").select(
@@ -124,7 +133,7 @@ def _lift(state: DataFrame, levels: list[DataFrame]) -> DataFrame:
         jump = levels[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"))
         moving = state.where(F.col("rem") >= step).join(jump, "cur", "inner").drop("cur").withColumnRenamed(
             "_to", "cur").withColumn("rem", F.col("rem") - step)
-        state = _checkpoint(moving.unionByName(state.where(F.col("rem") < step)))
+        state = _stored(moving.unionByName(state.where(F.col("rem") < step)))
     return state
 
 
@@ -138,12 +147,12 @@ class _Loops(NamedTuple):
 
 
 def _find_loops(levels: list[DataFrame], final: DataFrame) -> _Loops:
-    nodes = _checkpoint(final.where(F.col("looping")).select("v", F.col("term").alias("far")))
-    # The samples reached after more links than there are samples are the loop members.
-    members = _checkpoint(nodes.select(F.col("far").alias("v")).distinct())
+    nodes = _stored(final.where(F.col("looping")).select("v", F.col("term").alias("far")))
+    # The samples reached after more links than there are looping samples are the loop members.
+    members = _stored(nodes.select(F.col("far").alias("v")).distinct())
     member_flag = members.select(F.col("v").alias("e"), F.lit(True).alias("e_loop"))
     jumps = [
-        _checkpoint(level.join(nodes, "v", "left_semi").select("v", "e").join(member_flag, "e", "left").select(
+        _stored(level.join(nodes, "v", "left_semi").select("v", "e").join(member_flag, "e", "left").select(
             "v", "e", F.coalesce(F.col("e_loop"), F.lit(False)).alias("e_loop")))
         for level in levels
     ]
@@ -160,7 +169,7 @@ def _tails(starts: DataFrame, loops: _Loops) -> DataFrame:
     state = flagged.where(F.col("_in").isNull()).select("u", F.col("u").alias("cur"), F.lit(0).cast("bigint").alias("d"))
     for k in range(len(loops.jumps) - 1, -1, -1):
         jump = loops.jumps[k].select(F.col("v").alias("cur"), F.col("e").alias("_to"), F.col("e_loop").alias("_tl"))
-        state = _checkpoint(state.join(jump, "cur", "inner").select(
+        state = _stored(state.join(jump, "cur", "inner").select(
             "u",
             F.when(~F.col("_tl"), F.col("_to")).otherwise(F.col("cur")).alias("cur"),
             F.when(~F.col("_tl"), F.col("d") + (1 << k)).otherwise(F.col("d")).alias("d"),
@@ -187,7 +196,7 @@ def _enter_loops(looping: DataFrame, loops: _Loops) -> DataFrame:
 def _walk_loops(looping: DataFrame, levels: list[DataFrame], final: DataFrame, samples: DataFrame) -> DataFrame:
     """Chains that run into a loop: the tail before the loop, then the loop once."""
     loops = _find_loops(levels, final)
-    walked = _checkpoint(_enter_loops(looping, loops))
+    walked = _stored(_enter_loops(looping, loops))
     # Own samples on the loop: loop members per (loop name, scene).
     own_loop = loops.name.join(samples.select(F.col("token").alias("v"), "scene_token"), "v", "inner").groupBy(
         "m", "scene_token").agg(F.count(F.lit(1)).alias("_own_loop"))

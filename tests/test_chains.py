@@ -89,3 +89,15 @@ def test_finished_samples_leave_the_walk(spark):
     assert {r["v"]: (r["term"], r["dist"]) for r in final.where("v LIKE 'long%'").collect()} == {
         f"long{k:02d}": ("long39", 39 - k) for k in range(40)}
     assert final.where("looping").isEmpty() and final.count() == len(links)
+
+
+def test_a_loop_takes_rounds_by_its_own_length_and_plans_stay_small(spark, capsys):
+    work_folder(spark)
+    # Made-up chains: 300 of two samples, and a loop of three with a sample before it.
+    links = [x for k in range(300) for x in ((f"a{k:03d}", f"b{k:03d}"), (f"b{k:03d}", ""))]
+    links += [("in", "x"), ("x", "y"), ("y", "z"), ("z", "x")]
+    levels, final = _double(spark.createDataFrame(links, "token STRING, next STRING"))
+    assert [level.count() for level in levels] == [304, 4, 4, 4]
+    assert {r["v"]: r["mn"] for r in final.where("looping").collect()} == {"in": "in", "x": "x", "y": "x", "z": "x"}
+    levels[-1].explain(mode="cost")
+    assert "EiB" not in capsys.readouterr().out
