@@ -73,3 +73,8 @@ def test_neighbours_are_found_across_buckets(spark, bucket):
         marks = sorted((t, k) for g, t, k, marked in rows if marked and g == r["g"])
         before, after = [k for t, k in marks if (t, k) < (r["t"], r["k"])], [k for t, k in marks if (t, k) > (r["t"], r["k"])]
         assert (r["before"], r["after"]) == (before[-1] if before else None, after[0] if after else None)
+
+
+def test_tokens_of_exported_rows_are_not_parsed_out_of_json(spark, root, tmp_path):
+    exported = queries.ready_scenes_export(spark, root, str(tmp_path), "v1")
+    assert exported.inputFiles() and not [name for name in exported.inputFiles() if ".json/" in name]
