@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from drivefit.operators import flatten
 from drivefit.plans import jobs
 from drivefit.plans.tables import Fleet
+from drivefit.sources import store as stores
 from drivefit.sources.store import TableStore
 from tests.hand_data import T0, hand_tables, with_sequence
 
@@ -112,3 +113,19 @@ def test_a_load_is_stored_whole_or_not_at_all(spark, store):
     gone = spark.createDataFrame([("a",)], "token STRING")
     store.load({"scenes": with_sequence(_scenes(spark, [("c", "1")]))}, withdrawn={"scenes": gone})
     assert sorted(r.token for r in store.read("scenes").collect()) == ["b", "c"]
+
+
+def test_an_upsert_writes_only_its_batch_until_the_table_is_merged(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MERGE_FROM", 4)
+    expected, folders = {}, []
+    for number in range(7):
+        rows = {"a": str(number), f"new{number}": "1"}
+        expected |= rows
+        store.upsert("scenes", with_sequence(_scenes(spark, list(rows.items()))), "test", number, count=False)
+        folders.append(store.versions()["scenes"][1].split("\n"))
+        assert sorted((r.token, r.name) for r in store.read("scenes").collect()) == sorted(expected.items())
+    assert [len(f) for f in folders] == [1, 2, 3, 4, 1, 2, 3]
+    assert spark.read.parquet(folders[3][-1]).count() == 2
+    gone = spark.createDataFrame([("a",)], "token STRING")
+    store.load({"scenes": with_sequence(_scenes(spark, [("b", "1")]))}, withdrawn={"scenes": gone}, count=False)
+    assert {r.token for r in store.read("scenes").collect()} == {"b", *(f"new{k}" for k in range(7))}
