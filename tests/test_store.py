@@ -129,3 +129,14 @@ def test_an_upsert_writes_only_its_batch_until_the_table_is_merged(spark, store,
     gone = spark.createDataFrame([("a",)], "token STRING")
     store.load({"scenes": with_sequence(_scenes(spark, [("b", "1")]))}, withdrawn={"scenes": gone}, count=False)
     assert {r.token for r in store.read("scenes").collect()} == {"b", *(f"new{k}" for k in range(7))}
+
+
+def test_only_repeated_replaced_and_deleted_tokens_are_written_twice(spark, store):
+    store.load({"scenes": with_sequence(_scenes(spark, [("a", "1"), ("b", "1"), ("b", "2"), ("c", "1"), ("d", "1")]).coalesce(1))})
+    gone = spark.createDataFrame([("c",), ("e",)], "token STRING")
+    store.load({"scenes": with_sequence(_scenes(spark, [("a", "2"), ("e", "1")]).coalesce(1))}, withdrawn={"scenes": gone})
+    batches = store.versions()["scenes"][1].split("\n")
+    assert [spark.read.parquet(folder).count() for folder in batches] == [5, 2]
+    overruling = [spark.read.parquet(folder.replace(stores.BATCH, stores.OVERRULING)) for folder in batches]
+    assert [sorted(r.token for r in rows.collect()) for rows in overruling] == [["b"], ["a", "c"]]
+    assert sorted((r.token, r.name) for r in store.read("scenes").collect()) == [("a", "2"), ("b", "2"), ("d", "1"), ("e", "1")]
