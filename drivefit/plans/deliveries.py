@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from drivefit.config import DEFAULT_CONFIG, ReadinessConfig
 from drivefit.functions.scalar import round1
 from drivefit.operators.current import latest_rows
+from drivefit.operators.joins import sent_if_few
 from drivefit.operators.scores import SCORE_COLUMNS
 from drivefit.plans import jobs
-from drivefit.plans.tables import DELIVERIES, Fleet, later_deliveries, load_number
+from drivefit.plans.tables import DELIVERIES, UNIQUE_TABLES, Fleet, later_deliveries, load_number, with_deliveries
 from drivefit.schemas import STORED_SCHEMAS, column_names
+from drivefit.sources.scratch import Scratch
 from drivefit.sources.store import TableStore
 
 LOADS, WITHDRAWALS = "delivery", "withdrawal"
@@ -87,6 +89,19 @@ def _table_changes(fleet: Fleet, table: str) -> DataFrame:
                 F.when(F.col("_before").isNull(), "").otherwise(F.array_join("_columns", ",")).alias("changed_columns")))
 
 
+def _without(spark: SparkSession, root: str, left_out: list[int]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """By stored table: the tokens that the first delivery of `left_out` brought, and their rows in all deliveries not left out."""
+    scratch, gone, frames = Scratch(spark), {}, {}
+    for table, target in zip(DELIVERIES, jobs.STORED_TABLES):
+        rows = with_deliveries(spark, root, table)
+        rows = rows.where("is_key_frame") if table == "sample_data" else rows
+        gone[target] = scratch.store(rows.where(load_number() == left_out[0]).select("token").distinct())
+        frames[table] = rows.where(~load_number().isin(left_out)).join(sent_if_few(gone[target]), "token", "left_semi")
+    lookups = Fleet(spark, root)
+    fleet = Fleet.from_frames(spark, {table: lookups.raw(table) for table in UNIQUE_TABLES} | frames)
+    return gone, {target: jobs.flattened_batch(fleet, target) for target in jobs.STORED_TABLES}
+
+
 def withdraw_delivery(spark: SparkSession, root: str, store: TableStore, number: int, config: ReadinessConfig = DEFAULT_CONFIG) -> DataFrame:
     """Take one delivery out of the stored tables and show how the score of every scene changes.
 
@@ -99,10 +114,7 @@ def withdraw_delivery(spark: SparkSession, root: str, store: TableStore, number:
         load_delivery(spark, root, store, other)
     withdrawn = store.applied(WITHDRAWALS)
     if number not in withdrawn:
-        fleet = Fleet.with_deliveries(spark, root)
-        rows = {table: jobs.flattened_batch(fleet, table) for table in jobs.STORED_TABLES}
-        gone = {table: r.where(load_number() == number).select("token").distinct() for table, r in rows.items()}
-        remade = {table: r.where(~load_number().isin(number, *withdrawn)).join(gone[table], "token", "left_semi") for table, r in rows.items()}
+        gone, remade = _without(spark, root, [number, *withdrawn])
         store.load(remade, WITHDRAWALS, number, withdrawn=gone, count=False)
     commit = store.commit_of(WITHDRAWALS, number)
     before = jobs.score_store(store, config, at=commit - 1).select("scene_token", F.col("drs_score").alias("drs_before"))
