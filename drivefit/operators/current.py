@@ -24,3 +24,10 @@ def latest_rows(df: DataFrame, key: str = "token", keep_position: bool = False)
 def repeated_hashes(df: DataFrame, key: str = "token") -> DataFrame:
     """Hashes (`_hash`) of all values of `key` that several rows hold, and of some others at most."""
     return df.groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")
+
+
+def latest_rows_in_place(df: DataFrame, repeated: DataFrame, key: str = "token") -> DataFrame:
+    """`latest_rows` with positions, given the `repeated_hashes` of `df`: only rows with those hashes are moved."""
+    hashed = df.withColumn("_hash", F.xxhash64(key))
+    again = latest_rows(hashed.join(repeated, "_hash", "left_semi"), key, keep_position=True)
+    return hashed.join(repeated, "_hash", "left_anti").unionByName(again).drop("_hash")

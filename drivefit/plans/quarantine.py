@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from drivefit.operators.current import latest_rows
+from drivefit.operators.current import latest_rows_in_place, repeated_hashes
+from drivefit.operators.joins import sent_if_few
 from drivefit.plans import jobs
 from drivefit.plans.tables import Fleet
 from drivefit.schemas import RAW_SCHEMAS
+from drivefit.sources.scratch import Scratch
 from drivefit.sources.store import TableStore
 
 FAULTS = ArrayType(StructType().add("fault", "string").add("missing_token", "string"))
@@ -26,27 +28,36 @@ def _lookup(fleet: Fleet, table: str, via: str, parent: str, message: str) -> Da
         F.col("token").alias("_ref"), F.lit(True).alias("_found"), fault.alias("_beyond"))
 
 
-def _checked(rows: DataFrame, samples: DataFrame, column: str, lookup: DataFrame, message: str) -> DataFrame:
-    """Rows with `faults`: what they refer to that doesn't exist."""
+def _faulty(rows: DataFrame, samples: DataFrame, column: str, lookup: DataFrame, message: str, scratch: Scratch) -> DataFrame:
+    """The rows that refer to something that doesn't exist, with their `faults`.
+
+    The values that name nothing are found first.  They are few as a rule, so
+    the rows needn't be moved to where the samples and objects are.
+    """
     fault = lambda name, value: F.struct(F.lit(name).alias("fault"), value.alias("missing_token"))
-    missing = lambda known, otherwise: F.when(known.isNull(), otherwise)
-    joined = rows.join(samples, "sample_token", "left").join(lookup, F.col(column) == F.col("_ref"), "left")
-    reference: Column = F.coalesce(missing(F.col("_found"), fault(message, F.col(column))), F.col("_beyond"))
-    faults = F.array_compact(F.array(missing(F.col("_sample"), fault("unknown_sample", F.col("sample_token"))), reference))
-    return joined.withColumn("faults", faults).drop("_sample", "_ref", "_found", "_beyond")
+    of_sample = rows.select(F.col("sample_token").alias("_of")).distinct().join(samples, F.col("_of") == F.col("token"), "left_anti")
+    beyond = F.when(F.col("_found").isNull(), fault(message, F.col("_to"))).otherwise(F.col("_beyond"))
+    of_lookup = rows.select(F.col(column).alias("_to")).distinct().join(lookup, F.col("_to") == F.col("_ref"), "left").select(
+        "_to", beyond.alias("_fault")).where("_fault IS NOT NULL")
+    no_sample, no_reference = (
+        sent_if_few(scratch.store(missing)) for missing in (of_sample.select("_of", fault("unknown_sample", F.col("_of")).alias("_sample_fault")), of_lookup))
+    joined = rows.join(no_sample, F.col("sample_token").eqNullSafe(F.col("_of")), "left").join(
+        no_reference, F.col(column).eqNullSafe(F.col("_to")), "left")
+    return joined.withColumn("faults", F.array_compact(F.array("_sample_fault", "_fault"))).where(F.size("faults") > 0).drop(
+        "_of", "_to", "_sample_fault", "_fault")
 
 
 def quarantine_load(fleet: Fleet, store: TableStore) -> DataFrame:
     """Load all four tables; sensor records and annotations with broken references are set aside, not stored.
 
-    The current rows of each fact table are checked once and written to one
-    stored table, `checked_sample_data` or `checked_sample_annotation`, whose
-    column `faulty` is a folder level.  There faulty rows stay, whole and with
-    their faults.  The others go on to the stored tables, where no earlier
-    version of a faulty row stays.  All six tables change in one commit.
-    Returns one row per faulty row and fault.
+    The faulty ones among the current rows of each fact table are written,
+    whole and with their faults, to `checked_sample_data` or
+    `checked_sample_annotation`, whose column `faulty` is a folder level.  The
+    others go on to the stored tables, where no earlier version of a faulty
+    row stays.  All six tables change in one commit.  Returns one row per
+    faulty row and fault.
     """
-    samples = fleet.raw("scene_sample").select(F.col("token").alias("sample_token"), F.lit(True).alias("_sample")).distinct()
+    scratch = Scratch(fleet.spark)
     references = {
         "sample_data": ("calibrated_sensor_token", "unknown_calibration", _lookup(fleet, "calibrated_sensor", "sensor_token", "sensor", "unknown_calibration")),
         "sample_annotation": ("instance_token", "unknown_object", _lookup(fleet, "object_instance", "category_token", "category", "unknown_object")),
@@ -55,12 +66,13 @@ def quarantine_load(fleet: Fleet, store: TableStore) -> DataFrame:
     folders, set_aside = {}, {}
     for table, (column, message, lookup) in references.items():
         rows = fleet.raw(table).where("is_key_frame") if table == "sample_data" else fleet.raw(table)
-        checked = _checked(latest_rows(rows, keep_position=True), samples, column, lookup, message).withColumn("faulty", F.size("faults") > 0)
-        folders[f"checked_{table}"] = folder = store.write_folder(f"checked_{table}", checked, by="faulty")
-        written = fleet.spark.read.schema(checked.schema).parquet(folder)
-        good = Fleet.from_frames(fleet.spark, {name: fleet.raw(name) for name in LOOKUPS[table]} | {table: written.where("NOT faulty")})
-        batches[TARGETS[table]] = jobs.flattened_batch(good, TARGETS[table])
-        set_aside[TARGETS[table]] = written.where("faulty")
+        current = latest_rows_in_place(rows, sent_if_few(scratch.store(repeated_hashes(rows))))
+        faulty = _faulty(current, fleet.raw("scene_sample").select("token"), column, lookup, message, scratch).withColumn("faulty", F.lit(True))
+        folders[f"checked_{table}"] = folder = store.write_folder(f"checked_{table}", faulty, by="faulty")
+        set_aside[TARGETS[table]] = tokens = fleet.spark.read.schema("token STRING").parquet(folder)
+        good = current.join(sent_if_few(tokens), "token", "left_anti")
+        batches[TARGETS[table]] = jobs.flattened_batch(
+            Fleet.from_frames(fleet.spark, {name: fleet.raw(name) for name in LOOKUPS[table]} | {table: good}), TARGETS[table])
     store.load(batches, withdrawn=set_aside, also=folders, count=False)
     return faults(store)
 
