@@ -69,3 +69,11 @@ def test_written_arrays_read_back_unchanged(spark, tmp_path, data_dir):
     order = lambda row: [(v is None, v) for v in row]
     assert sorted(_read(spark, str(tmp_path / "scene.json")), key=order) == sorted(rows, key=order)
     assert _read(spark, str(tmp_path / "none.json")) == []
+
+
+def test_compressed_arrays_are_read_back(spark, tmp_path):
+    rows = [(f"t{k}", "n}", '"}, {"', k, "\\", "", "") for k in range(40)]
+    path = str(tmp_path / "scene.json")
+    write_json_arrays(spark.createDataFrame(rows, SCHEMA).repartition(3), path, "gzip")
+    assert any(name.endswith(".gz") for name in os.listdir(path))
+    assert sorted(_read(spark, path)) == sorted(rows)
