@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -19,25 +20,50 @@ from drivefit.llm.scratch import Scratch
 
 SEED = 42
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
+SLICE = 1 << 20
 # Row v holds the eight bits of the byte v, highest first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
-def text_fingerprint(text: str | None, shingle_words: int) -> int:
-    """The fingerprint of one text as an unsigned 64-bit number; 0 without a word."""
-    words = (text or "").encode().translate(LOWER).split()
-    if not words:
-        return 0
+def _slices(data: bytes) -> Iterator[bytes]:
+    """The data in slices of about `SLICE` bytes that end where a word ends."""
+    at = 0
+    while at < len(data):
+        gap = SPACE.search(data, at + SLICE)
+        upto = gap.start() if gap else len(data)
+        yield data[at:upto]
+        at = upto
+
+
+def _ones(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each of the 64 bits, how many shingles of these words have it in their hash."""
     joined = b" ".join(words)
-    if len(words) <= shingle_words:
-        return xxhash.xxh64_intdigest(joined, SEED)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     starts = [0, *ends[:-shingle_words].tolist()]
     digest = xxhash.xxh64_digest
     hashes = b"".join([digest(joined[a:b], SEED) for a, b in zip(starts, (ends[shingle_words - 1:] - 1).tolist())])
     columns = np.frombuffer(hashes, np.uint8).reshape(-1, 8)
-    ones = np.concatenate([np.bincount(columns[:, k], minlength=256) @ BITS for k in range(8)])
-    return int.from_bytes(np.packbits(2 * ones > len(starts)).tobytes(), "big")
+    return np.concatenate([np.bincount(columns[:, k], minlength=256) @ BITS for k in range(8)])
+
+
+def text_fingerprint(text: str | None, shingle_words: int) -> int:
+    """The fingerprint of one text as an unsigned 64-bit number; 0 without a word.
+
+    Works through slices of the text, as its words and their hashes take many
+    times its own memory.
+    """
+    words: list[bytes] = []
+    ones, shingles = np.zeros(64, np.int64), 0
+    for part in _slices((text or "").encode().translate(LOWER)):
+        words += part.split()
+        if len(words) >= shingle_words:
+            ones += _ones(words, shingle_words)
+            shingles += len(words) - shingle_words + 1
+            words = words[len(words) - shingle_words + 1:]  # the next slice's first shingles begin with these
+    if not shingles:
+        return xxhash.xxh64_intdigest(b" ".join(words), SEED) if words else 0
+    return int.from_bytes(np.packbits(2 * ones > shingles).tobytes(), "big")
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> Column:

@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -80,6 +82,29 @@ def test_fingerprints_link_within_the_bit_distance(spark):
     assert {r["fp"]: r["group"] for r in got} == want
 
 
+def test_a_fingerprint_is_the_same_however_the_text_is_sliced(monkeypatch):
+    rng = random.Random(4)
+    for size in (1, 9, 50):
+        monkeypatch.setattr(simhash, "SLICE", size)
+        for _ in range(50):
+            text = "".join(rng.choice(["a", "B", "é", " ", "  ", "\n", "\xa0", " Cd "]) for _ in range(rng.randint(0, 80)))
+            words = re.findall(r"[^\x20\x09-\x0D]+", text.replace("B", "b").replace("C", "c"))
+            shingles = [" ".join(words[k:k + 4]) for k in range(max(1, len(words) - 3))] if words else []
+            hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+            want = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+            assert simhash.text_fingerprint(text, 4) == want
+
+
+def test_fingerprint_of_a_long_text_needs_little_memory(monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE", 1 << 16)
+    text = "some words of a long text\n" * 40_000
+    tracemalloc.start()
+    simhash.text_fingerprint(text, 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 12 * len(text)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     docs = _docs(spark, ["w " * rng.randint(0, 40) for _ in range(3000)], source=lambda k: ["a", "b", "b", "c", None][k % 5])
